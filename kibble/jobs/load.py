@@ -85,3 +85,15 @@ def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "fact_sales")
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and store the 17 warehouse tables; return their row counts."""
+    from kibble.plans.publish import store_warehouse
+    from kibble.jobs.inputs import lazy_warehouse
+    from kibble.schema import TABLE_NAMES
+    from kibble.sources.storage import job_folder, row_counts
+
+    folder = job_folder(spark, "warehouse", data_dir, "sales_wide")
+    store_warehouse(lazy_warehouse(spark, data_dir), folder)
+    return row_counts(spark, folder, TABLE_NAMES)
