@@ -1,0 +1,76 @@
+"""Exports to relational databases over JDBC.
+
+These jobs use an embedded in-memory Derby database that only the running
+JVM can see, so they run anywhere; point ``url`` at PostgreSQL or a
+column store (with its driver on the classpath) to export for real.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kibble.jobs.inputs import lazy_warehouse
+from kibble.plans.marts import REPORTS
+from kibble.schema import TABLE_NAMES
+from kibble.sources.jdbc import export_tables, read_jdbc
+
+# Derby rejects some pushed-down string predicates on CLOB columns.
+DERBY_READ_OPTIONS = {"pushDownPredicate": "false"}
+
+
+def embedded_database_url(name: str) -> str:
+    """A fresh in-memory Derby database of this JVM."""
+    return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true"
+
+
+def _counts(spark: SparkSession, url: str, names, label: str, partition_column: str | None = None) -> DataFrame:
+    frames = [
+        read_jdbc(spark, url, n, partition_column=partition_column, num_partitions=4, options=DERBY_READ_OPTIONS)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(n).alias(label), "row_count")
+        for n in names
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def export_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Append the 17 warehouse tables over JDBC, parents first; return the
+    row counts read back from the database."""
+    url = url or embedded_database_url("warehouse")
+    tables = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in lazy_warehouse(spark, data_dir).items()}
+    try:
+        export_tables(tables, url, TABLE_NAMES)
+    finally:
+        for df in tables.values():
+            df.unpersist()
+    return _counts(spark, url, TABLE_NAMES, "table_name")
+
+
+def export_marts_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Append the 18 reports over JDBC, columns matched by name; return the
+    row counts read back from the database."""
+    url = url or embedded_database_url("marts")
+    warehouse = lazy_warehouse(spark, data_dir)
+    export_tables({n: r(warehouse) for n, r in REPORTS.items()}, url)
+    return _counts(spark, url, list(REPORTS), "report_name")
+
+
+def read_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Read warehouse tables back over JDBC in parallel id ranges and report
+    revenue per category from them, as the report job would."""
+    from kibble.plans.marts import product_revenue_by_category
+
+    url = url or embedded_database_url("warehouse")
+    export_tables(lazy_warehouse(spark, data_dir), url, TABLE_NAMES)
+    tables = {
+        n: read_jdbc(spark, url, n, partition_column="id", num_partitions=4, options=DERBY_READ_OPTIONS)
+        for n in TABLE_NAMES
+    }
+    return product_revenue_by_category(tables)
