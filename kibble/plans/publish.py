@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.operators.checks import assert_warehouse
+from kibble.plans import marts
 from kibble.plans.marts import REPORT_SORT_KEYS, REPORTS
-from kibble.sources.storage import read_tables, row_counts, write_sorted, write_tables
+from kibble.sources.storage import read_tables, row_counts, run_concurrently, write_sorted, write_tables
 from kibble.schema import TABLE_NAMES
 
 
@@ -38,14 +39,31 @@ def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return read_tables(spark, folder, TABLE_NAMES)
 
 
-def store_reports(warehouse: Mapping[str, DataFrame], folder: str) -> None:
-    """Compute the 18 reports and store each clustered by its sort key."""
-    for name, report in REPORTS.items():
-        df = report(warehouse)
-        key = REPORT_SORT_KEYS[name]
-        if key is None:
-            key = (df.columns[0],)
-        write_sorted(df, f"{folder}/{name}", key)
+def store_reports(warehouse: Mapping[str, DataFrame], folder: str, parallelism: int = 8) -> None:
+    """Compute the 18 reports and store each clustered by its sort key.
+
+    The fact aggregates that several reports share (per product, customer,
+    store, supplier and month) are cached first; Spark matches later plans
+    against them, so the fact is aggregated once per grain.
+    """
+    shared = [
+        marts.product_table(warehouse), marts.sales_by_customer(warehouse), marts.sales_by_store(warehouse),
+        marts.sales_by_supplier(warehouse), marts.sales_by_month(warehouse),
+    ]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        actions = []
+        for name, report in REPORTS.items():
+            df = report(warehouse)
+            key = REPORT_SORT_KEYS[name]
+            if key is None:
+                key = (df.columns[0],)
+            actions.append(lambda d=df, n=name, k=key: write_sorted(d, f"{folder}/{n}", k))
+        run_concurrently(actions, parallelism)
+    finally:
+        for df in shared:
+            df.unpersist()
 
 
 def report_counts(spark: SparkSession, folder: str) -> DataFrame:

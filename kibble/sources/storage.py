@@ -12,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,25 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "overwrite") -> None:
-    """Store several tables as ``<folder>/<name>``."""
-    for name, df in tables.items():
-        write_table(df, f"{folder}/{name}", mode)
+def run_concurrently(actions: Sequence[Callable[[], object]], parallelism: int = 8) -> list:
+    """Run independent Spark actions from several threads.
+
+    Each action is its own Spark job; submitting them together lets the
+    scheduler fill idle executors with small tables' tasks instead of
+    running one small job after another.  The first failure is re-raised.
+    """
+    if len(actions) <= 1 or parallelism <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "overwrite", parallelism: int = 8) -> None:
+    """Store several tables as ``<folder>/<name>``, concurrently."""
+    run_concurrently(
+        [lambda n=name, d=df: write_table(d, f"{folder}/{n}", mode) for name, df in tables.items()], parallelism
+    )
 
 
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
