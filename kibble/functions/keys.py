@@ -11,6 +11,8 @@ parts are joined with ``|`` behind the table name, and the id is the first
 15 hex digits (60 bits) of the MD5 of that string.  Length prefixes keep
 ``('a|b', NULL)`` and ``('a', 'b')`` apart.  Collisions are caught by the
 unique-key check on ``id``.
+
+Parts are column names, or ``None`` for a part that is always NULL.
 """
 
 from __future__ import annotations
@@ -18,30 +20,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kibble.functions.sqltext import ident, literal
+
+
+def _part_sql(part: str | None) -> str:
+    if part is None:
+        return "CAST(NULL AS STRING)"
+    return f"CAST({ident(part)} AS STRING)"
+
 
-def key_text(table: str, *parts: Column) -> Column:
-    """The unambiguous text that a natural key is hashed from."""
-    encoded = [
-        F.coalesce(F.concat(F.lit("s"), F.octet_length(p).cast("string"), F.lit(":"), p), F.lit("n"))
-        for p in parts
-    ]
-    return F.concat_ws("|", F.lit(table), *encoded)
+def key_sql(table: str, *parts: str | None) -> str:
+    """Spark SQL text of the id of a natural key of ``table``."""
+    encoded = ", ".join(
+        f"coalesce(concat('s', CAST(octet_length({p}) AS STRING), ':', {p}), 'n')" for p in map(_part_sql, parts)
+    )
+    return f"CAST(conv(substring(md5(concat_ws('|', {literal(table)}, {encoded})), 1, 15), 16, 10) AS BIGINT)"
 
 
-def natural_key_id(table: str, *parts: Column | str) -> Column:
-    """64-bit id of a natural key of ``table``; parts are string columns."""
-    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    return F.conv(F.substring(F.md5(key_text(table, *cols)), 1, 15), 16, 10).cast("bigint")
+def natural_key_id(table: str, *parts: str | None) -> Column:
+    """64-bit id of a natural key of ``table``; NULL parts are part of the key."""
+    return F.expr(key_sql(table, *parts))
 
 
-def natural_key_id_if(table: str, *parts: Column | str) -> Column:
+def natural_key_id_if(table: str, *parts: str) -> Column:
     """Like ``natural_key_id`` but NULL when any part is NULL.
 
     Used for references whose parent exists only for a complete key, such
     as a country id, which is NULL when the country name is NULL.
     """
-    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    present = cols[0].isNotNull()
-    for c in cols[1:]:
-        present = present & c.isNotNull()
-    return F.when(present, natural_key_id(table, *cols))
+    present = " AND ".join(f"{ident(p)} IS NOT NULL" for p in parts)
+    return F.expr(f"CASE WHEN {present} THEN {key_sql(table, *parts)} END")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kibble.functions.sqltext import ident, literal
+
 # Optional sign and ASCII digits, nothing else.
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # Optional sign, digits with an optional fraction, or a bare fraction.
@@ -21,22 +23,40 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 # month/day/four-digit year, padded or not.
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 US_DATE_FORMAT = "M/d/yyyy"
+_EDGE_SPACE = r"^\s+|\s+$"
+
+
+def integer_sql(column_sql: str, spark_type: str = "bigint") -> str:
+    return (
+        f"CASE WHEN {column_sql} RLIKE {literal(INTEGER_PATTERN)} "
+        f"THEN try_cast(regexp_replace({column_sql}, {literal(_EDGE_SPACE)}, '') AS {spark_type}) END"
+    )
+
+
+def decimal_sql(column_sql: str, spark_type: str = "decimal(14,2)") -> str:
+    return (
+        f"CASE WHEN {column_sql} RLIKE {literal(DECIMAL_PATTERN)} "
+        f"THEN try_cast(regexp_replace({column_sql}, {literal(_EDGE_SPACE)}, '') AS {spark_type}) END"
+    )
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+def us_date_sql(column_sql: str) -> str:
+    return (
+        f"CASE WHEN {column_sql} RLIKE {literal(US_DATE_PATTERN)} "
+        f"THEN try_to_date({column_sql}, {literal(US_DATE_FORMAT)}) END"
+    )
 
 
-def parse_integer(c: Column, spark_type: str = "bigint") -> Column:
-    """Text to ``int`` or ``bigint``; NULL unless a plain in-range integer."""
-    return F.when(c.rlike(INTEGER_PATTERN), _strip(c).try_cast(spark_type))
+def parse_integer(c: str, spark_type: str = "bigint") -> Column:
+    """Text column ``c`` to ``int`` or ``bigint``; NULL unless a plain in-range integer."""
+    return F.expr(integer_sql(ident(c), spark_type))
 
 
-def parse_decimal(c: Column, spark_type: str = "decimal(14,2)") -> Column:
-    """Text to a decimal, rounding extra places half up; NULL unless plain."""
-    return F.when(c.rlike(DECIMAL_PATTERN), _strip(c).try_cast(spark_type))
+def parse_decimal(c: str, spark_type: str = "decimal(14,2)") -> Column:
+    """Text column ``c`` to a decimal, rounding extra places half up; NULL unless plain."""
+    return F.expr(decimal_sql(ident(c), spark_type))
 
 
-def parse_us_date(c: Column) -> Column:
-    """``M/d/yyyy`` text to a date; NULL for anything but a real calendar day."""
-    return F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, US_DATE_FORMAT))
+def parse_us_date(c: str) -> Column:
+    """``M/d/yyyy`` text column ``c`` to a date; NULL for anything but a real calendar day."""
+    return F.expr(us_date_sql(ident(c)))

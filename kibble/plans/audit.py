@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kibble.functions.parse import parse_us_date
 from kibble.schema import CUSTOMER_COLUMNS, DATE_COLUMNS, RAW_COLUMNS, SELLER_COLUMNS, SUPPLIER_COLUMNS
-from kibble.sources.staging import typed_column
+from kibble.sources.staging import is_typed, typed_column
 
 
 def rejection_reason() -> Column:
@@ -18,7 +18,7 @@ def rejection_reason() -> Column:
     store's name, city and country (which make the store resolvable).
     """
     return (
-        F.when(parse_us_date(F.col("sale_date")).isNull(), F.lit("bad_date"))
+        F.when(parse_us_date("sale_date").isNull(), F.lit("bad_date"))
         .when(typed_column("sale_customer_id").isNull(), F.lit("no_customer"))
         .when(typed_column("sale_seller_id").isNull(), F.lit("no_seller"))
         .when(typed_column("sale_product_id").isNull(), F.lit("no_product"))
@@ -40,11 +40,10 @@ def _invalid(column: str) -> Column:
     c = F.col(column)
     present = c.isNotNull() & (c != F.lit(""))
     if column in DATE_COLUMNS:
-        return present & parse_us_date(c).isNull()
-    typed = typed_column(column)
-    if column in ("store_state", "customer_postal_code", "seller_postal_code") or typed is c:
+        return present & parse_us_date(column).isNull()
+    if not is_typed(column):
         return F.lit(False)
-    return present & typed.isNull()
+    return present & typed_column(column).isNull()
 
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ foreign-key checks prove it on every build.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kibble.functions.keys import natural_key_id, natural_key_id_if
+from kibble.functions.keys import key_sql, natural_key_id, natural_key_id_if
+from kibble.functions.sqltext import ident
 from kibble.functions.parse import parse_us_date
 from kibble.operators.relational import ascending_nulls_last, first_row_per_key, union_columns
 from kibble.schema import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SELLER_COLUMNS, TABLE_NAMES, WAREHOUSE
@@ -41,40 +42,44 @@ FILE_RANK = "_file_rank"
 
 
 # ---- ids of parents, computed from a row's own text -------------------------
+# Each helper takes column names (``None`` for a part that is always NULL).
 
-def country_id(country: Column) -> Column:
+def country_id(country: str) -> Column:
     return natural_key_id_if("country", country)
 
 
-def state_id(state: Column, country: Column) -> Column:
+def state_id(state: str, country: str) -> Column:
     return natural_key_id_if("state", state, country)
 
 
-def city_id(city: Column, state: Column, country: Column) -> Column:
+def city_id(city: str, state: str | None, country: str) -> Column:
     """Id of the city (name, optional state, country); NULL without name or country."""
-    return F.when(city.isNotNull() & country.isNotNull(), natural_key_id("city", city, state, country))
+    return F.expr(
+        f"CASE WHEN {ident(city)} IS NOT NULL AND {ident(country)} IS NOT NULL "
+        f"THEN {key_sql('city', city, state, country)} END"
+    )
 
 
-def supplier_id(name: Column, email: Column, phone: Column) -> Column:
+def supplier_id(name: str, email: str, phone: str) -> Column:
     """Id of the supplier (name, email, phone), NULL parts equal; NULL without a name."""
-    return F.when(name.isNotNull(), natural_key_id("supplier", name, email, phone))
+    return F.expr(f"CASE WHEN {ident(name)} IS NOT NULL THEN {key_sql('supplier', name, email, phone)} END")
 
 
-def store_id(name: Column, location: Column, city: Column) -> Column:
+def store_id(name: str, location: str, city: str) -> Column:
     """Id of the store (name, location, city id), NULL parts equal; NULL without a name."""
-    return F.when(name.isNotNull(), natural_key_id("store", name, location, city.cast("string")))
+    return F.expr(f"CASE WHEN {ident(name)} IS NOT NULL THEN {key_sql('store', name, location, city)} END")
 
 
-def pet_breed_id(pet_type: Column, breed: Column) -> Column:
+def pet_breed_id(pet_type: str, breed: str) -> Column:
     return natural_key_id_if("pet_breed", pet_type, breed)
 
 
-def pet_id(name: Column, pet_type: Column, breed: Column) -> Column:
+def pet_id(name: str, pet_type: str, breed: str) -> Column:
     return natural_key_id_if("pet", name, pet_type, breed)
 
 
 def _store_city_id() -> Column:
-    return city_id(F.col("store_city"), F.col("store_state"), F.col("store_country"))
+    return city_id("store_city", "store_state", "store_country")
 
 
 # ---- dimensions ---------------------------------------------------------------
@@ -82,16 +87,16 @@ def _store_city_id() -> Column:
 def dim_country(src: DataFrame) -> DataFrame:
     """Every distinct country text named by a customer, seller, store or supplier."""
     names = union_columns(src, COUNTRY_SOURCES, "name")
-    return names.select(natural_key_id("country", F.col("name")).alias("id"), "name")
+    return names.select(natural_key_id("country", "name").alias("id"), "name")
 
 
 def dim_state(src: DataFrame) -> DataFrame:
     """Distinct (store_state, store_country), both present."""
     pairs = src.select(F.col("store_state").alias("name"), F.col("store_country").alias("country")).dropna().distinct()
     return pairs.select(
-        state_id(F.col("name"), F.col("country")).alias("id"),
+        state_id("name", "country").alias("id"),
         "name",
-        country_id(F.col("country")).alias("country_id"),
+        country_id("country").alias("country_id"),
     )
 
 
@@ -109,10 +114,10 @@ def dim_city(src: DataFrame) -> DataFrame:
     ).where(F.col("name").isNotNull() & F.col("country").isNotNull())
     cities = stores.unionByName(suppliers).distinct()
     return cities.select(
-        city_id(F.col("name"), F.col("state"), F.col("country")).alias("id"),
+        city_id("name", "state", "country").alias("id"),
         "name",
-        state_id(F.col("state"), F.col("country")).alias("state_id"),
-        country_id(F.col("country")).alias("country_id"),
+        state_id("state", "country").alias("state_id"),
+        country_id("country").alias("country_id"),
     )
 
 
@@ -120,7 +125,7 @@ def dim_lookup(src: DataFrame, table: str, column: str | None = None) -> DataFra
     """Distinct non-NULL values of one product attribute, each with an id."""
     column = column or PRODUCT_LOOKUPS[table]
     names = src.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()
-    return names.select(natural_key_id(table, F.col("name")).alias("id"), "name")
+    return names.select(natural_key_id(table, "name").alias("id"), "name")
 
 
 def dim_product_category(src: DataFrame) -> DataFrame:
@@ -169,13 +174,13 @@ def dim_supplier(src: DataFrame) -> DataFrame:
     order = _rank_first(src, newest_file_first=False) + ascending_nulls_last(SUPPLIER_SURVIVOR_ORDER)
     first = first_row_per_key(rows, ("supplier_name", "supplier_email", "supplier_phone"), order)
     return first.select(
-        supplier_id(F.col("supplier_name"), F.col("supplier_email"), F.col("supplier_phone")).alias("id"),
+        supplier_id("supplier_name", "supplier_email", "supplier_phone").alias("id"),
         F.col("supplier_name").alias("name"),
         F.col("supplier_contact").alias("contact"),
         F.col("supplier_email").alias("email"),
         F.col("supplier_phone").alias("phone"),
         F.col("supplier_address").alias("address"),
-        city_id(F.col("supplier_city"), F.lit(None).cast("string"), F.col("supplier_country")).alias("city_id"),
+        city_id("supplier_city", None, "supplier_country").alias("city_id"),
     )
 
 
@@ -198,19 +203,19 @@ def dim_product(src: DataFrame) -> DataFrame:
     return first.select(
         F.col("sale_product_id").alias("id"),
         F.col("product_name").alias("name"),
-        natural_key_id_if("pet_category", F.col("pet_category")).alias("pet_category_id"),
-        natural_key_id_if("product_category", F.col("product_category")).alias("category_id"),
-        natural_key_id_if("product_brand", F.col("product_brand")).alias("brand_id"),
-        natural_key_id_if("product_material", F.col("product_material")).alias("material_id"),
-        natural_key_id_if("product_color", F.col("product_color")).alias("color_id"),
-        natural_key_id_if("product_size", F.col("product_size")).alias("size_id"),
-        supplier_id(F.col("supplier_name"), F.col("supplier_email"), F.col("supplier_phone")).alias("supplier_id"),
+        natural_key_id_if("pet_category", "pet_category").alias("pet_category_id"),
+        natural_key_id_if("product_category", "product_category").alias("category_id"),
+        natural_key_id_if("product_brand", "product_brand").alias("brand_id"),
+        natural_key_id_if("product_material", "product_material").alias("material_id"),
+        natural_key_id_if("product_color", "product_color").alias("color_id"),
+        natural_key_id_if("product_size", "product_size").alias("size_id"),
+        supplier_id("supplier_name", "supplier_email", "supplier_phone").alias("supplier_id"),
         F.col("product_quantity").alias("quantity"),
         F.col("product_weight").alias("weight"),
         F.col("product_rating").alias("rating"),
         F.col("product_reviews").alias("reviews"),
-        parse_us_date(F.col("product_release_date")).alias("release_date"),
-        parse_us_date(F.col("product_expiry_date")).alias("expiry_date"),
+        parse_us_date("product_release_date").alias("release_date"),
+        parse_us_date("product_expiry_date").alias("expiry_date"),
         F.col("product_description").alias("description"),
     )
 
@@ -218,16 +223,16 @@ def dim_product(src: DataFrame) -> DataFrame:
 def dim_pet_breed(src: DataFrame) -> DataFrame:
     """Distinct (pet type, breed), both present."""
     pairs = src.select(F.col("customer_pet_type").alias("type_name"), F.col("customer_pet_breed").alias("breed_name")).dropna().distinct()
-    return pairs.select(pet_breed_id(F.col("type_name"), F.col("breed_name")).alias("id"), "type_name", "breed_name")
+    return pairs.select(pet_breed_id("type_name", "breed_name").alias("id"), "type_name", "breed_name")
 
 
 def dim_pet(src: DataFrame) -> DataFrame:
     """Distinct pets by (name, type, breed), all present; namesakes of one breed share a row."""
     pets = src.select("customer_pet_name", "customer_pet_type", "customer_pet_breed").dropna().distinct()
     return pets.select(
-        pet_id(F.col("customer_pet_name"), F.col("customer_pet_type"), F.col("customer_pet_breed")).alias("id"),
+        pet_id("customer_pet_name", "customer_pet_type", "customer_pet_breed").alias("id"),
         F.col("customer_pet_name").alias("name"),
-        pet_breed_id(F.col("customer_pet_type"), F.col("customer_pet_breed")).alias("pet_breed_id"),
+        pet_breed_id("customer_pet_type", "customer_pet_breed").alias("pet_breed_id"),
     )
 
 
@@ -245,8 +250,8 @@ def dim_customer(src: DataFrame) -> DataFrame:
         F.col("customer_age").alias("age"),
         F.col("customer_email").alias("email"),
         F.col("customer_postal_code").alias("postal_code"),
-        country_id(F.col("customer_country")).alias("country_id"),
-        pet_id(F.col("customer_pet_name"), F.col("customer_pet_type"), F.col("customer_pet_breed")).alias("pet_id"),
+        country_id("customer_country").alias("country_id"),
+        pet_id("customer_pet_name", "customer_pet_type", "customer_pet_breed").alias("pet_id"),
     )
 
 
@@ -260,7 +265,7 @@ def dim_seller(src: DataFrame) -> DataFrame:
         F.col("seller_last_name").alias("last_name"),
         F.col("seller_email").alias("email"),
         F.col("seller_postal_code").alias("postal_code"),
-        country_id(F.col("seller_country")).alias("country_id"),
+        country_id("seller_country").alias("country_id"),
     )
 
 
@@ -278,14 +283,14 @@ def dim_store(src: DataFrame) -> DataFrame:
     order = _rank_first(src, newest_file_first=False) + ascending_nulls_last(STORE_SURVIVOR_ORDER)
     first = first_row_per_key(rows, ("store_name", "store_location", "_city_id"), order)
     return first.select(
-        store_id(F.col("store_name"), F.col("store_location"), F.col("_city_id")).alias("id"),
+        store_id("store_name", "store_location", "_city_id").alias("id"),
         F.col("store_name").alias("name"),
         F.col("store_location").alias("location"),
         F.col("store_phone").alias("phone"),
         F.col("store_email").alias("email"),
         F.col("_city_id").alias("city_id"),
-        state_id(F.col("store_state"), F.col("store_country")).alias("state_id"),
-        country_id(F.col("store_country")).alias("country_id"),
+        state_id("store_state", "store_country").alias("state_id"),
+        country_id("store_country").alias("country_id"),
     )
 
 
@@ -296,7 +301,7 @@ def qualifies_for_fact() -> Column:
     quantity and total are present and its store resolves (name, city and
     country present; location and state may be NULL)."""
     return (
-        parse_us_date(F.col("sale_date")).isNotNull()
+        parse_us_date("sale_date").isNotNull()
         & F.col("sale_customer_id").isNotNull()
         & F.col("sale_seller_id").isNotNull()
         & F.col("sale_product_id").isNotNull()
@@ -327,14 +332,14 @@ def fact_sales(src: DataFrame, id_offset: Column | int = 0) -> DataFrame:
     ``id_offset``, which lets a later batch append ids above existing ones.
     """
     src = with_row_ids(src)
-    rows = src.where(qualifies_for_fact())
+    rows = src.where(qualifies_for_fact()).withColumn("_city_id", _store_city_id())
     return rows.select(
         (F.col(ROW_ID) + id_offset).cast("bigint").alias("id"),
-        parse_us_date(F.col("sale_date")).alias("sale_date"),
+        parse_us_date("sale_date").alias("sale_date"),
         F.col("sale_customer_id").alias("customer_id"),
         F.col("sale_seller_id").alias("seller_id"),
         F.col("sale_product_id").alias("product_id"),
-        store_id(F.col("store_name"), F.col("store_location"), _store_city_id()).alias("store_id"),
+        store_id("store_name", "store_location", "_city_id").alias("store_id"),
         F.col("sale_quantity").alias("quantity"),
         F.col("sale_total_price").alias("total_price"),
         F.col("product_price").alias("unit_price"),
@@ -365,12 +370,36 @@ BUILDERS = {
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast and order the columns of ``df`` as the warehouse declares them."""
     spec = WAREHOUSE[table]
+    if [(c, t.replace(" ", "")) for c, t in df.dtypes] == [(c, t.replace(" ", "")) for c, t in spec.columns]:
+        return df
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
 
 
-def build_warehouse(src: DataFrame) -> dict[str, DataFrame]:
-    """All 17 warehouse tables from typed rows, lazily, in load order.
+class WarehouseTables(Mapping):
+    """The 17 warehouse tables over typed rows, each planned on first use.
 
-    Persist ``src`` first when several tables are computed: they all scan it.
+    A report that reads three tables plans only those three; iteration
+    follows load order.
     """
-    return {name: conform(BUILDERS[name](src), name) for name in TABLE_NAMES}
+
+    def __init__(self, src: DataFrame):
+        self._src = src
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if name not in BUILDERS:
+                raise KeyError(name)
+            self._tables[name] = conform(BUILDERS[name](self._src), name)
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLE_NAMES)
+
+    def __len__(self) -> int:
+        return len(TABLE_NAMES)
+
+
+def build_warehouse(src: DataFrame) -> WarehouseTables:
+    """All 17 warehouse tables from typed rows, lazily, in load order."""
+    return WarehouseTables(src)

@@ -11,16 +11,20 @@ from kibble.schema import BLANK_AS_NULL, DECIMAL_COLUMNS, INT_COLUMNS, LONG_COLU
 
 def typed_column(name: str):
     """Expression that types one raw column as staging requires."""
-    c = F.col(name)
     if name in LONG_COLUMNS:
-        return parse_integer(c, "bigint")
+        return parse_integer(name, "bigint")
     if name in INT_COLUMNS:
-        return parse_integer(c, "int")
+        return parse_integer(name, "int")
     if name in DECIMAL_COLUMNS:
-        return parse_decimal(c, DECIMAL_COLUMNS[name])
+        return parse_decimal(name, DECIMAL_COLUMNS[name])
     if name in BLANK_AS_NULL:
-        return F.nullif(c, F.lit(""))
-    return c
+        return F.nullif(F.col(name), F.lit(""))
+    return F.col(name)
+
+
+def is_typed(name: str) -> bool:
+    """Whether staging parses the column into a number."""
+    return name in LONG_COLUMNS or name in INT_COLUMNS or name in DECIMAL_COLUMNS
 
 
 def stage_typed(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
