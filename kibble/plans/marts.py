@@ -449,14 +449,13 @@ def category_revenue_by_month(w: Warehouse) -> DataFrame:
 def approx_distinct_customers_by_country(w: Warehouse, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers with sales per customer country.
 
-    Customer ids are folded into mergeable HLL sketches (lg_k=14: about 0.8%
-    standard error), which Spark combines partially before the shuffle.  The
-    sketch keeps exact coupons while a country has few customers, so small
-    counts come out exact.
+    The fact is first reduced to one row per customer (partially, before the
+    shuffle), joined to the customer's country, and the ids are folded into
+    mergeable HLL sketches (lg_k=14: about 0.8% standard error).  The sketch
+    keeps exact coupons while a country has few customers, so small counts
+    come out exact.
     """
-    customers = w["fact_sales"].select("customer_id").join(
-        customer_attributes(w).select("customer_id", "customer_country"), "customer_id", "left"
-    )
+    customers = sales_by_customer(w)
     return customers.groupBy(fill_unknown("customer_country").alias("customer_country")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("bigint").alias("customers_count")
     )

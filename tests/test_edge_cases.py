@@ -188,3 +188,28 @@ def test_empty_input(spark):
     for name, report in marts.REPORTS.items():
         expected = 1 if name == "quality_rating_sales_correlation" else 0
         assert report(w).count() == expected, name
+
+
+def test_failed_checks_write_nothing(spark, scratch):
+    from kibble.plans.publish import store_warehouse
+
+    target = f"{scratch}/warehouse"
+    with pytest.raises(WarehouseCheckError):
+        store_warehouse(warehouse(spark, [row(product_name=None)]), target)
+    import os
+
+    assert not os.path.exists(target)
+
+
+def test_approximate_distinct_is_exact_for_small_counts(spark):
+    records = [row(sale_customer_id=str(i), customer_country=c) for i, c in enumerate(["A", "A", "B", None, "A"])]
+    w = warehouse(spark, records)
+    got = {r.customer_country: r.customers_count for r in marts.approx_distinct_customers_by_country(w).collect()}
+    assert got == {"A": 3, "B": 1, "Unknown": 1}
+
+
+def test_quantiles_are_exact_for_few_sales(spark):
+    totals = ["5.00", "1.00", "4.00", "2.00", "3.00"]
+    w = warehouse(spark, [row(sale_total_price=t) for t in totals])
+    r = marts.approx_sale_amount_quantiles(w).collect()[0]
+    assert (r.p50, r.p90) == (Decimal("3.00"), Decimal("5.00"))
