@@ -115,3 +115,7 @@ def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) ->
 
 def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.approx_sale_amount_quantiles(lazy_warehouse(spark, data_dir))
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.seller_performance(lazy_warehouse(spark, data_dir))

@@ -446,6 +446,40 @@ def category_revenue_by_month(w: Warehouse) -> DataFrame:
     )
 
 
+def seller_attributes(w: Warehouse) -> DataFrame:
+    """One row per seller: full name and country name."""
+    return (
+        w["seller"]
+        .select(F.col("id").alias("seller_id"), "first_name", "last_name", "country_id")
+        .join(_names(w["country"], "country_id", "seller_country"), "country_id", "left")
+        .select("seller_id", full_name("first_name", "last_name").alias("seller_full_name"), "seller_country")
+    )
+
+
+def seller_performance(w: Warehouse) -> DataFrame:
+    """Sales, units, revenue, average check and active months of each seller.
+
+    The fact is aggregated per seller before it meets the seller table.
+    """
+    agg = w["fact_sales"].groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("sales"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("priced"),
+        F.countDistinct(F.year("sale_date") * 100 + F.month("sale_date")).cast("bigint").alias("active_months"),
+    )
+    return agg.join(seller_attributes(w), "seller_id", "left").select(
+        "seller_id",
+        "seller_full_name",
+        fill_unknown("seller_country").alias("seller_country"),
+        "sales",
+        "units",
+        F.col("revenue").cast(MONEY).alias("revenue"),
+        money_mean(F.col("revenue"), F.col("priced")).alias("avg_check"),
+        "active_months",
+    )
+
+
 def approx_distinct_customers_by_country(w: Warehouse, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers with sales per customer country.
 

@@ -175,3 +175,14 @@ SELECT s.name AS store_name, s.location AS store_location, ci.name AS store_city
 FROM (SELECT *, lag(revenue) OVER (PARTITION BY store_id ORDER BY sales_year, sales_month) AS prev FROM store_months) m
 LEFT JOIN store s ON m.store_id = s.id
 LEFT JOIN city ci ON s.city_id = ci.id"""
+
+SELLER_PERFORMANCE = f"""WITH {WAREHOUSE_CTES}
+SELECT f.seller_id, concat_ws(' ', s.first_name, s.last_name) AS seller_full_name,
+       coalesce(c.name, 'Unknown') AS seller_country, count(*)::BIGINT AS sales, sum(f.quantity)::BIGINT AS units,
+       sum(f.total_price)::DECIMAL(18,2) AS revenue,
+       {sql_money_mean('sum(f.total_price)', 'count(f.total_price)')} AS avg_check,
+       count(DISTINCT year(f.sale_date) * 100 + month(f.sale_date))::BIGINT AS active_months
+FROM fact_sales f
+LEFT JOIN seller s ON f.seller_id = s.id
+LEFT JOIN country c ON s.country_id = c.id
+GROUP BY f.seller_id, s.first_name, s.last_name, c.name"""
