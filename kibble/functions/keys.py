@@ -50,3 +50,18 @@ def natural_key_id_if(table: str, *parts: str) -> Column:
     """
     present = " AND ".join(f"{ident(p)} IS NOT NULL" for p in parts)
     return F.expr(f"CASE WHEN {present} THEN {key_sql(table, *parts)} END")
+
+
+def assign_keys(df, table: str, key: list[str] | tuple[str, ...], mode: str = "hash", start: int = 0):
+    """Give each row of ``df`` a 64-bit ``id``.
+
+    ``"hash"``: the digest of the natural key ``key`` (stable everywhere).
+    ``"sequence"``: unique ids from ``monotonically_increasing_id`` plus
+    ``start``, for rows with no natural key such as facts; take them right
+    at a scan so that a recomputed partition gets the same ids.
+    """
+    if mode == "hash":
+        return df.withColumn("id", natural_key_id(table, *key))
+    if mode == "sequence":
+        return df.withColumn("id", F.monotonically_increasing_id() + F.lit(start))
+    raise ValueError(f"unknown key mode {mode!r}")

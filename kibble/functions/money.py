@@ -43,3 +43,8 @@ def growth_pct(current: Column, previous: Column) -> Column:
     change = ((current - previous) * F.lit(100)).cast("decimal(24,2)")
     ratio = change / F.when(previous != 0, previous).cast("decimal(18,2)")
     return F.bround(ratio, 2).cast("double")
+
+
+def round_money(c: Column) -> Column:
+    """Round half to even to cents, as decimal(18,2)."""
+    return F.bround(c, 2).cast(MONEY)

@@ -140,3 +140,32 @@ def previous_value(df: DataFrame, order: Sequence[Column], value: str, name: str
 def previous_value_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Like ``previous_value`` within each group; the groups spread over tasks."""
     return df.withColumn(name, F.lag(value).over(Window.partitionBy(*group).orderBy(*order)))
+
+
+def with_period(df: DataFrame, date_col: str = "sale_date") -> DataFrame:
+    """Add sales_year, sales_month and the ordinal period ``year * 100 + month``."""
+    year = F.year(date_col).cast("int")
+    month = F.month(date_col).cast("int")
+    return df.withColumns({"sales_year": year, "sales_month": month, "sales_period": year * 100 + month})
+
+
+def summarize(df: DataFrame, keys: Sequence[str | Column], measures: dict[str, Column]) -> DataFrame:
+    """Grouped aggregates (``sum``, ``avg``, ``max``, ``count`` ...) named by ``measures``.
+
+    Spark splits every decomposable aggregate into a partial step before the
+    shuffle and a final step after it.
+    """
+    return df.groupBy(*_cols(keys)).agg(*[m.alias(n) for n, m in measures.items()])
+
+
+def join_dimension_roles(df: DataFrame, dim: DataFrame, roles: dict[str, tuple[str, dict[str, str]]]) -> DataFrame:
+    """Join one dimension several times under different names.
+
+    ``roles`` maps a foreign-key column of ``df`` to the dimension columns to
+    bring along, renamed: ``{"store_country_id": ("id", {"name": "store_country"})}``.
+    Each role is a left join on the dimension's id.
+    """
+    for fk, (dim_key, columns) in roles.items():
+        side = dim.select(F.col(dim_key).alias(f"_{fk}_key"), *[F.col(c).alias(a) for c, a in columns.items()])
+        df = df.join(side, df[fk] == side[f"_{fk}_key"], "left").drop(f"_{fk}_key")
+    return df

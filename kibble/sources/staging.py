@@ -36,3 +36,26 @@ def stage_typed(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` (such as a row id or file id) are carried along in front.
     """
     return raw.select(*keep, *[typed_column(c).alias(c) for c in RAW_COLUMNS])
+
+
+def stage_raw(raw: DataFrame, target: str) -> None:
+    """Land the 50 raw text columns unchanged as Parquet, replacing the previous copy."""
+    raw.select(*RAW_COLUMNS).write.mode("overwrite").parquet(target)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Parse text columns into ``int``, ``bigint`` or ``decimal(p,s)``; junk becomes NULL."""
+    from kibble.functions.parse import parse_decimal, parse_integer
+
+    exprs = {
+        c: parse_decimal(c, t) if t.startswith("decimal") else parse_integer(c, t)
+        for c, t in types.items()
+    }
+    return df.withColumns(exprs)
+
+
+def parse_dates(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Parse month/day/four-digit-year text columns into dates; invalid text becomes NULL."""
+    from kibble.functions.parse import parse_us_date
+
+    return df.withColumns({c: parse_us_date(c) for c in columns})

@@ -78,6 +78,11 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "over
     )
 
 
+def refresh_tables(tables: Mapping[str, DataFrame], folder: str, parallelism: int = 8) -> None:
+    """Full refresh: each table replaces its previous contents under ``folder``."""
+    write_tables(tables, folder, "overwrite", parallelism)
+
+
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{folder}/{n}") for n in names}
 
