@@ -21,15 +21,17 @@ from kibble.sources.storage import read_tables, row_counts, run_concurrently, wr
 from kibble.schema import TABLE_NAMES
 
 
-def store_warehouse(tables: Mapping[str, DataFrame], folder: str) -> None:
+def store_warehouse(tables: Mapping[str, DataFrame], folder: str, parallelism: int = 8) -> None:
     """Check every constraint, then write all tables under ``folder``.
 
     Raises ``WarehouseCheckError`` and writes nothing when a check fails.
     """
     persisted = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in tables.items()}
     try:
-        assert_warehouse(persisted)
-        write_tables(persisted, folder)
+        # Fill the caches side by side: each table is its own scan-and-aggregate job.
+        run_concurrently([df.count for df in persisted.values()], parallelism)
+        assert_warehouse(persisted, parallelism=min(parallelism, 3))
+        write_tables(persisted, folder, parallelism=parallelism)
     finally:
         for df in persisted.values():
             df.unpersist()
