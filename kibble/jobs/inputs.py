@@ -9,9 +9,23 @@ from kibble.sources.staging import stage_typed
 from kibble.sources.storage import read_input
 
 
+def spread_thin_input(df: DataFrame, key: str = ROW_ID) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than the cluster has cores.
+
+    A file stored as one row group is one split, which would leave the
+    per-row parsing before the first shuffle to a single task.  A large
+    input already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def typed_sales(spark: SparkSession, data_dir: str, table: str = "sales_wide") -> DataFrame:
     """Typed sale rows of an input table, each tagged with a row id at the scan."""
-    return stage_typed(with_row_ids(read_input(spark, data_dir, table)), keep=(ROW_ID,))
+    raw = spread_thin_input(with_row_ids(read_input(spark, data_dir, table)))
+    return stage_typed(raw, keep=(ROW_ID,))
 
 
 def lazy_warehouse(spark: SparkSession, data_dir: str, table: str = "sales_wide") -> dict[str, DataFrame]:
