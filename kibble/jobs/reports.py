@@ -119,3 +119,16 @@ def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.seller_performance(lazy_warehouse(spark, data_dir))
+
+
+def supplier_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.supplier_monthly_revenue(lazy_warehouse(spark, data_dir))
+
+
+def product_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes across ``sales_wide`` and the later batch ``sales_increment``."""
+    from kibble.jobs.inputs import typed_sales
+    from kibble.plans.increment import merge_batch
+
+    merged = merge_batch(lazy_warehouse(spark, data_dir), typed_sales(spark, data_dir, "sales_increment"))
+    return marts.product_price_drift(merged)

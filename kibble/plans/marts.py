@@ -480,6 +480,43 @@ def seller_performance(w: Warehouse) -> DataFrame:
     )
 
 
+def supplier_monthly_revenue(w: Warehouse) -> DataFrame:
+    """Revenue per supplier (of the product's first row) per (year, month).
+
+    The fact is aggregated per (product, month) first; only that aggregate
+    meets the product and supplier tables.
+    """
+    per_product_month = w["fact_sales"].groupBy("product_id", _year(), _month()).agg(
+        F.sum("total_price").alias("revenue_sum")
+    )
+    suppliers = w["product"].select(F.col("id").alias("product_id"), "supplier_id").where(F.col("supplier_id").isNotNull())
+    per_supplier = (
+        per_product_month.join(suppliers, "product_id", "inner")
+        .groupBy("supplier_id", "sales_year", "sales_month")
+        .agg(money_sum("revenue_sum").alias("revenue"))
+    )
+    names = w["supplier"].select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
+    return per_supplier.join(names, "supplier_id", "inner").select("supplier_name", "sales_year", "sales_month", "revenue")
+
+
+def product_price_drift(w: Warehouse) -> DataFrame:
+    """Products sold at more than one unit price: how many prices, lowest and highest.
+
+    Run over a warehouse that has merged later batches, it shows which
+    products changed price between exports.
+    """
+    return (
+        w["fact_sales"].where(F.col("unit_price").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.countDistinct("unit_price").cast("bigint").alias("distinct_prices"),
+            F.min("unit_price").alias("min_price"),
+            F.max("unit_price").alias("max_price"),
+        )
+        .where(F.col("distinct_prices") > 1)
+    )
+
+
 def approx_distinct_customers_by_country(w: Warehouse, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers with sales per customer country.
 

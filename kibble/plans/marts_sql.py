@@ -9,7 +9,7 @@ integer cents with explicit rounding.
 
 from __future__ import annotations
 
-from kibble.plans.warehouse_sql import WAREHOUSE_CTES
+from kibble.plans.warehouse_sql import WAREHOUSE_CTES, warehouse_ctes
 
 PRODUCT = "product_name, product_category, product_brand, product_color, product_size, product_material"
 PRODUCT_ASC = ", ".join(f"{c.strip()} ASC NULLS LAST" for c in PRODUCT.split(","))
@@ -186,3 +186,15 @@ FROM fact_sales f
 LEFT JOIN seller s ON f.seller_id = s.id
 LEFT JOIN country c ON s.country_id = c.id
 GROUP BY f.seller_id, s.first_name, s.last_name, c.name"""
+
+SUPPLIER_MONTHLY_REVENUE = _with("""SELECT supplier_name, year(sale_date)::INT AS sales_year, month(sale_date)::INT AS sales_month,
+       sum(total_price)::DECIMAL(18,2) AS revenue
+FROM sales_base WHERE supplier_id IS NOT NULL GROUP BY supplier_id, supplier_name, 2, 3""")
+
+PRODUCT_PRICE_DRIFT = f"""WITH {warehouse_ctes("(SELECT * FROM sales_wide UNION ALL SELECT * FROM sales_increment)")}
+SELECT product_id, count(DISTINCT unit_price)::BIGINT AS distinct_prices,
+       min(unit_price) AS min_price, max(unit_price) AS max_price
+FROM fact_sales
+WHERE unit_price IS NOT NULL
+GROUP BY product_id
+HAVING count(DISTINCT unit_price) > 1"""
