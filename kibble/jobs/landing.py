@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kibble.plans import landing
 from kibble.plans.publish import read_warehouse, report_counts, store_reports, store_warehouse

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kibble.functions.money import MONEY, growth_pct, money_mean, money_sum
 from kibble.functions.text import fill_unknown, full_name
-from kibble.operators.relational import correlation, extreme_rows, previous_value, top_n
+from kibble.operators.relational import correlation, extreme_rows, previous_value, previous_value_per_group, top_n
 
 Warehouse = Mapping[str, DataFrame]
 
@@ -364,8 +364,6 @@ def store_monthly_growth(w: Warehouse) -> DataFrame:
     The window is partitioned by store over monthly aggregates, so even the
     busiest store contributes one row per month.
     """
-    from kibble.operators.relational import previous_value_per_group
-
     monthly = w["fact_sales"].groupBy("store_id", _year(), _month()).agg(F.sum("total_price").cast(MONEY).alias("revenue"))
     with_prev = previous_value_per_group(
         monthly, ["store_id"], [F.col("sales_year"), F.col("sales_month")], "revenue", "prev_revenue"
@@ -570,11 +568,11 @@ REPORTS = {
     "quality_most_reviewed_products": quality_most_reviewed_products,
 }
 
-# Storage clustering of each stored report.
-REPORT_SORT_KEYS = {
-    name: ("sales_year", "sales_month") if name.startswith("time_monthly") or name.startswith("time_revenue")
-    else ("store_country", "store_city") if name == "store_distribution_city_country"
-    else () if name == "quality_rating_sales_correlation"
-    else None
-    for name in REPORTS
-}
+# Storage clustering of each stored report: year and month for the monthly
+# series, country and city for the place distribution, none for the one-row
+# correlation, and the first output column (None here) for the rest.
+REPORT_SORT_KEYS: dict[str, tuple[str, ...] | None] = {name: None for name in REPORTS}
+REPORT_SORT_KEYS["time_monthly_yearly_trends"] = ("sales_year", "sales_month")
+REPORT_SORT_KEYS["time_revenue_period_comparison"] = ("sales_year", "sales_month")
+REPORT_SORT_KEYS["store_distribution_city_country"] = ("store_country", "store_city")
+REPORT_SORT_KEYS["quality_rating_sales_correlation"] = ()

@@ -12,7 +12,6 @@ from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kibble.operators.checks import assert_warehouse
 from kibble.plans import marts

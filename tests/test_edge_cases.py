@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from kibble.operators.checks import WarehouseCheckError, assert_warehouse
 from kibble.plans import marts
