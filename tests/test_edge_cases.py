@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from kibble.operators.checks import WarehouseCheckError, assert_warehouse
+from kibble.operators.checks import WarehouseCheckError, assert_warehouse, orphan_keys
 from kibble.plans import marts
 from kibble.plans.increment import merge_batch
 from kibble.plans.warehouse import ROW_ID, build_warehouse, with_row_ids
@@ -212,3 +212,12 @@ def test_quantiles_are_exact_for_few_sales(spark):
     w = warehouse(spark, [row(sale_total_price=t) for t in totals])
     r = marts.approx_sale_amount_quantiles(w).collect()[0]
     assert (r.p50, r.p90) == (Decimal("3.00"), Decimal("5.00"))
+
+
+def test_orphans_are_found_per_column(spark):
+    w = dict(warehouse(spark, [row(), row(sale_customer_id="5")]))
+    w["customer"] = w["customer"].where("id = 100")
+    w["country"] = w["country"].where("name <> 'Sweden'")
+    found = {(r.table_name, r.column_name, r.missing_id, r.occurrences) for r in orphan_keys(w).collect()}
+    sweden = [r.country_id for r in w["seller"].collect()][0]
+    assert found == {("fact_sales", "customer_id", 5, 1), ("seller", "country_id", sweden, 1)}
