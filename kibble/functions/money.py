@@ -48,3 +48,10 @@ def growth_pct(current: Column, previous: Column) -> Column:
 def round_money(c: Column) -> Column:
     """Round half to even to cents, as decimal(18,2)."""
     return F.bround(c, 2).cast(MONEY)
+
+
+def share_pct(part: Column, whole: Column) -> Column:
+    """part / whole * 100, half to even at 2 places, as double; NULL when whole is NULL or 0."""
+    scaled = (part * F.lit(100)).cast("decimal(24,2)")
+    ratio = scaled / F.when(whole != 0, whole).cast("decimal(18,2)")
+    return F.bround(ratio, 2).cast("double")

@@ -132,3 +132,7 @@ def product_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     merged = merge_batch(lazy_warehouse(spark, data_dir), typed_sales(spark, data_dir, "sales_increment"))
     return marts.product_price_drift(merged)
+
+
+def store_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.store_category_mix(lazy_warehouse(spark, data_dir))

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kibble.functions.money import MONEY, growth_pct, money_mean, money_sum
+from kibble.functions.money import MONEY, growth_pct, money_mean, money_sum, share_pct
 from kibble.functions.text import fill_unknown, full_name
 from kibble.operators.relational import correlation, extreme_rows, previous_value, previous_value_per_group, top_n
 
@@ -515,6 +515,30 @@ def product_price_drift(w: Warehouse) -> DataFrame:
     )
 
 
+def store_category_mix(w: Warehouse) -> DataFrame:
+    """Each product category's revenue and share of revenue within each store.
+
+    The fact is aggregated per (store, product) first; the store totals come
+    from a window over the aggregated rows, partitioned by store.  Sales of
+    products without a category count as 'Unknown'.
+    """
+    per_product = w["fact_sales"].groupBy("store_id", "product_id").agg(F.sum("total_price").alias("revenue_sum"))
+    categories = product_attributes(w, ("product_category",))
+    mix = (
+        per_product.join(categories, "product_id", "left")
+        .groupBy("store_id", fill_unknown("product_category").alias("product_category"))
+        .agg(money_sum("revenue_sum").alias("revenue"))
+        .withColumn("_store_total", F.sum("revenue").over(Window.partitionBy("store_id")))
+    )
+    return mix.join(store_attributes(w), "store_id", "left").select(
+        "store_name",
+        "store_location",
+        "product_category",
+        "revenue",
+        share_pct(F.col("revenue"), F.col("_store_total")).alias("share_pct"),
+    )
+
+
 def approx_distinct_customers_by_country(w: Warehouse, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers with sales per customer country.
 

@@ -74,6 +74,15 @@ monthly AS (
 )""".replace("{P}", PRODUCT)
 
 
+def sql_share_pct(part: str, whole: str) -> str:
+    """part / whole * 100, half to even at 2 places, as double; NULL for a NULL or 0 whole."""
+    n = f"(CAST(({part}) * 100 AS HUGEINT) * 10000)"
+    d = f"CAST(({whole}) * 100 AS HUGEINT)"
+    a, b = f"abs({n})", f"abs({d})"
+    q = f"({a} // {b} + CASE WHEN 2 * ({a} % {b}) > {b} OR (2 * ({a} % {b}) = {b} AND ({a} // {b}) % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"CASE WHEN ({whole}) IS NULL OR ({whole}) = 0 THEN NULL ELSE sign({n}) * sign({d}) * {q} / 100.0 END"
+
+
 def _with(body: str) -> str:
     return f"WITH {SALES_BASE_CTES}\n{body}"
 
@@ -198,3 +207,15 @@ FROM fact_sales
 WHERE unit_price IS NOT NULL
 GROUP BY product_id
 HAVING count(DISTINCT unit_price) > 1"""
+
+STORE_CATEGORY_MIX = f"""WITH {WAREHOUSE_CTES},
+mix AS (
+  SELECT f.store_id, coalesce(pc.name, 'Unknown') AS product_category, sum(f.total_price)::DECIMAL(18,2) AS revenue
+  FROM fact_sales f
+  LEFT JOIN product p ON f.product_id = p.id
+  LEFT JOIN product_category pc ON p.category_id = pc.id
+  GROUP BY 1, 2
+)
+SELECT s.name AS store_name, s.location AS store_location, m.product_category, m.revenue,
+       {sql_share_pct('m.revenue', 'sum(m.revenue) OVER (PARTITION BY m.store_id)')} AS share_pct
+FROM mix m LEFT JOIN store s ON m.store_id = s.id"""
