@@ -9,10 +9,19 @@ from kibble.sources.storage import job_folder
 from kibble.streaming.landing_stream import WarehouseStore, monthly_revenue_stream, warehouse_stream
 
 
+def landing_source(data_dir: str) -> str:
+    """The landing table as a streaming source, stored as one file or as a folder of part files.
+
+    A stream lists the children of a plain path; as a pattern, the braces
+    make the table itself what is listed.
+    """
+    return f"{data_dir}/{{landing_files.parquet}}"
+
+
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed files into a warehouse; return its row counts per table."""
     folder = job_folder(spark, "stream_warehouse", data_dir, "landing_files")
-    query = warehouse_stream(spark, data_dir, folder, file_pattern="landing_files.parquet")
+    query = warehouse_stream(spark, landing_source(data_dir), folder)
     query.awaitTermination()
     tables = WarehouseStore(spark, folder).latest()
     frames = [
@@ -28,6 +37,6 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed files into monthly revenue; return the current totals."""
     folder = job_folder(spark, "stream_revenue", data_dir, "landing_files")
-    query = monthly_revenue_stream(spark, data_dir, folder, file_pattern="landing_files.parquet")
+    query = monthly_revenue_stream(spark, landing_source(data_dir), folder)
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/monthly_revenue")
