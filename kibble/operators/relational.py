@@ -119,13 +119,16 @@ def correlation(df: DataFrame, x: str, y: str, name: str) -> DataFrame:
     """One-row Pearson correlation of ``x`` and ``y``; NULL when undefined.
 
     Rows where either value is NULL are ignored.  Fewer than two rows or a
-    zero variance give NULL rather than a division error.
+    zero variance give NULL rather than a division error; equal values are
+    recognised as such, because rounding can leave them a tiny variance.
     """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    varies = [F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c))) for c in (x, y)]
     sxy = F.regr_sxy(F.col(y), F.col(x))
     sxx = F.regr_sxx(F.col(y), F.col(x))
     syy = F.regr_syy(F.col(y), F.col(x))
     value = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return df.agg(F.when(F.isnan(value), F.lit(None)).otherwise(value).cast("double").alias(name))
+    return df.agg(F.when(varies[0] & varies[1] & ~F.isnan(value), value).cast("double").alias(name))
 
 
 def previous_value(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
