@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kibble.plans import landing
 from kibble.plans.publish import read_warehouse, report_counts, store_reports, store_warehouse
-from kibble.plans.warehouse import ROW_ID, build_warehouse, with_row_ids
+from kibble.plans.warehouse import ROW_ID, build_warehouse, with_repeatable_facts, with_row_ids
 from kibble.schema import RAW_COLUMNS, TABLE_NAMES
 from kibble.sources.staging import stage_typed
 from kibble.sources.storage import job_folder, read_input, row_counts
@@ -33,7 +33,7 @@ def nightly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.land_raw(read_input(spark, data_dir, "landing_files"), f"{folder}/raw_sales")
     raw = spark.read.parquet(f"{folder}/raw_sales").select(*RAW_COLUMNS)
     src = stage_typed(with_row_ids(raw), keep=(ROW_ID,))
-    store_warehouse(build_warehouse(src), f"{folder}/warehouse")
+    store_warehouse(with_repeatable_facts(build_warehouse(src)), f"{folder}/warehouse")
     store_reports(read_warehouse(spark, f"{folder}/warehouse"), f"{folder}/marts")
     return (
         row_counts(spark, folder, ["raw_sales"])

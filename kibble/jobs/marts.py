@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kibble.jobs.inputs import lazy_warehouse
 from kibble.plans.publish import read_warehouse, report_counts, store_reports, store_warehouse
+from kibble.plans.warehouse import with_repeatable_facts
 from kibble.sources.storage import job_folder
 
 
@@ -16,7 +17,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension files it needs and the fact's columns it aggregates.
     """
     warehouse_folder = job_folder(spark, "warehouse", data_dir, "sales_wide")
-    store_warehouse(lazy_warehouse(spark, data_dir), warehouse_folder)
+    store_warehouse(with_repeatable_facts(lazy_warehouse(spark, data_dir)), warehouse_folder)
     marts_folder = job_folder(spark, "marts", data_dir, "sales_wide")
     store_reports(read_warehouse(spark, warehouse_folder), marts_folder)
     return report_counts(spark, marts_folder)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibble.functions.keys import key_sql, natural_key_id, natural_key_id_if
@@ -346,6 +346,26 @@ def fact_sales(src: DataFrame, id_offset: Column | int = 0) -> DataFrame:
     )
 
 
+def number_by_content(facts: DataFrame, buckets: int = 4096) -> DataFrame:
+    """``facts`` with ids from 0 that depend on the rows alone, not on their order or the input's splits.
+
+    Rows are spread over buckets by a hash of their content and numbered
+    within each; a bucket starts where those before it end.  Equal rows are
+    interchangeable, so it doesn't matter which of them gets which id.
+    """
+    content = [c for c in facts.columns if c != "id"]
+    rows = facts.select(*content, F.xxhash64(*content).alias("_hash")).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    ends = rows.groupBy("_bucket").count().withColumn("_end", F.sum("count").over(Window.orderBy("_bucket")))
+    nth = F.row_number().over(Window.partitionBy("_bucket").orderBy("_hash", *content))
+    numbered = rows.withColumn("_nth", nth).join(ends, "_bucket")
+    return numbered.withColumn("id", F.col("_end") - F.col("count") + F.col("_nth") - 1).select(*facts.columns)
+
+
+def with_repeatable_facts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables for storing: the same input gives the same fact ids on every run."""
+    return {**tables, "fact_sales": number_by_content(tables["fact_sales"])}
+
+
 BUILDERS = {
     "country": dim_country,
     "state": dim_state,
