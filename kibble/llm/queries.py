@@ -17,7 +17,7 @@ from kibble.llm.line_dedup import remove_shared_lines
 from kibble.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kibble.llm.packing import pack_documents
 from kibble.llm.personal_data import KINDS, find_personal_data, span_list
-from kibble.llm.token_store import read_tokens, token_offsets, write_tokens
+from kibble.llm.token_store import read_tokens, with_starts, write_tokens
 from kibble.llm.tokens import read_definition
 from kibble.llm.vector_search import top_products
 from kibble.llm.warc import read_archive, write_archive
@@ -77,9 +77,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to compressed files and read them back: each document's place and a checksum."""
-    store = write_tokens(read_input(spark, data_dir, "documents"), tokenizer())
-    ids = read_tokens(store).join(token_offsets(store), "shard")
-    return ids.select("doc_id", (F.col("first") + F.col("before")).alias("start"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    ids = read_tokens(with_starts(write_tokens(read_input(spark, data_dir, "documents"), tokenizer())))
+    return ids.select("doc_id", F.col("before").alias("start"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,8 +126,14 @@ def read_tokens(store: TokenStore, index: DataFrame | None = None) -> DataFrame:
     return index.mapInArrow(read, f"doc_id {index.schema['doc_id'].dataType.simpleString()}, shard long, before long, ids binary")
 
 
-def token_offsets(store: TokenStore) -> DataFrame:
-    """(shard, first): ids of all documents before each shard's, from one row for each shard."""
+def with_starts(store: TokenStore) -> TokenStore:
+    """The store with ``before`` counting all documents before each one, not only those of its shard.
+
+    The shards' totals, one row each, are summed in order and joined to the
+    index, so the ids themselves aren't shuffled.
+    """
     totals = store.index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    return totals.select("shard", F.coalesce(before, F.lit(0)).alias("first"))
+    first = totals.select("shard", F.coalesce(before, F.lit(0)).alias("first"))
+    index = store.index.join(first, "shard").withColumn("before", F.col("first") + F.col("before")).drop("first")
+    return TokenStore(index, store.dictionary, store.id_bytes)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kibble.llm.personal_data import KINDS, find_personal_data, span_list
 from kibble.llm.preferences import preference_examples
 from kibble.llm.queries import tokenizer
-from kibble.llm.token_store import read_tokens, token_offsets, write_tokens
+from kibble.llm.token_store import read_tokens, with_starts, write_tokens
 from kibble.llm.tokens import word_encoder
 from kibble.llm.vector_search import top_products
 from kibble.llm.warc import read_archive, write_archive
@@ -23,7 +23,7 @@ def test_tokens_come_back_in_order(spark):
     texts = {i: " ".join(rng.choices(("wort", "satz", "text", "Zahl 12"), k=rng.choice((1, 50, 4000)))) for i in rng.sample(range(10_000), 70)}
     rows = [*texts.items(), (10_001, None), (10_002, ""), (None, "ohne Nummer")]
     store = write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), tokenizer())
-    got = {r.doc_id: (r.first + r.before, r.ids) for r in read_tokens(store).join(token_offsets(store), "shard").collect()}
+    got = {r.doc_id: (r.before, r.ids) for r in read_tokens(with_starts(store)).collect()}
     rows.sort(key=lambda r: -1 if r[0] is None else r[0])
     at = 0
     for (i, _), ids in zip(rows, word_encoder(tokenizer()).encode(pa.array([t for _, t in rows]))):
