@@ -39,9 +39,9 @@ def held_out(doc_id: str) -> F.Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model of the labelled documents that are not held out."""
-    labels = read_input(spark, data_dir, "labels").where("toxic is not null").select("doc_id", "toxic").where(~held_out("doc_id"))
+    labels = read_input(spark, data_dir, "labels").where(~held_out("doc_id"))
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.fit(docs.join(labels, "doc_id"))
+    return toxicity.fit(toxicity.labelled_sample(docs, labels))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ from kibble.llm.words import words_of
 STEMS = (4, 5, 6)
 #: Terms are hashed into 2 ** BITS buckets.
 BITS = 20
+#: Labelled texts that a model is fitted on, at most.
+MAX_ROWS = 6_000
 
 
 @dataclass(frozen=True)
@@ -88,11 +90,23 @@ def sampled_terms(labelled: DataFrame, text: str, label: str, max_rows: int) ->
     return [np.frombuffer(t, "<i4") for t, _ in rows], np.array([y for _, y in rows], float)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "toxic", max_rows: int = MAX_ROWS) -> DataFrame:
+    """``docs`` with their labels, for at most ``max_rows`` labels drawn by a hash of the id.
+
+    Only ids are shuffled to draw them.  The drawn labels, whose number is
+    bounded, then go to where the texts lie.  Labels that are null or have no
+    document are not drawn.
+    """
+    known = labels.select(doc_id, label).where(F.col(label).isNotNull()).join(docs.select(doc_id), doc_id, "left_semi")
+    drawn = known.orderBy(F.xxhash64(doc_id), doc_id, label).limit(max_rows)
+    return docs.join(F.broadcast(drawn), doc_id)
+
+
 def fit(
     labelled: DataFrame,
     text: str = "text",
     label: str = "toxic",
-    max_rows: int = 6_000,
+    max_rows: int = MAX_ROWS,
     max_terms: int = 768,
     factors: int = 4,
     steps: int = 250,

@@ -45,6 +45,16 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert sum(right) / len(right) > 0.95
 
 
+def test_labelled_sample_is_bounded_and_keeps_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)] + [(None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 60, 2)] + [(1, None), (None, 1)], "doc_id long, toxic int")
+    every = toxicity.labelled_sample(docs, labels).collect()
+    assert sorted((r.doc_id, r.text, r.toxic) for r in every) == [(i, f"text {i}", 0) for i in range(0, 40, 2)]
+    few = toxicity.labelled_sample(docs, labels, max_rows=7).collect()
+    assert len(few) == 7 and set(few) <= set(every)
+    assert toxicity.labelled_sample(docs, labels.limit(0)).count() == 0
+
+
 def test_toxicity_of_odd_texts(spark):
     model = toxicity.fit(spark.createDataFrame([("schlimm", 1), ("gut", 0), (None, 0), ("x", None)] * 5, "text string, toxic int"))
     docs = table(spark, [(1, None, "a"), (2, "", "a"), (3, "schlimm", None), (None, "gut " * 600_000, "a")])
