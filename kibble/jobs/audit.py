@@ -39,3 +39,7 @@ def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_entity_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.conflicting_entity_attributes(read_input(spark, data_dir, "sales_wide"))
+
+
+def lookup_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.lookup_name_variants(read_input(spark, data_dir, "sales_wide"))

@@ -136,3 +136,7 @@ def product_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.store_category_mix(lazy_warehouse(spark, data_dir))
+
+
+def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.customer_retention_by_cohort(lazy_warehouse(spark, data_dir))

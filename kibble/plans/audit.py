@@ -3,7 +3,7 @@ profiles, exact repeated rows, and entities whose rows disagree."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibble.functions.parse import parse_us_date
@@ -123,3 +123,40 @@ def conflicting_entity_attributes(raw: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+#: The columns whose texts fill each lookup list of names.
+NAME_COLUMNS = {
+    "product_category": ("product_category",),
+    "product_brand": ("product_brand",),
+    "product_material": ("product_material",),
+    "product_color": ("product_color",),
+    "product_size": ("product_size",),
+    "pet_category": ("pet_category",),
+    "country": ("customer_country", "seller_country", "store_country", "supplier_country"),
+}
+
+
+def lookup_name_variants(raw: DataFrame) -> DataFrame:
+    """Spellings of lookup names that differ only in case or in white space around them.
+
+    Such spellings get ids of their own and split every report by that name.
+    The most frequent spelling is preferred; ties go to the smallest text.
+    Texts are counted before the shuffle, so a frequent name costs no more
+    than a rare one.
+    """
+    texts = [F.struct(F.lit(t).alias("table_name"), F.col(c).alias("spelling")) for t, columns in NAME_COLUMNS.items() for c in columns]
+    spellings = (
+        raw.select(F.explode(F.array(*texts)).alias("name")).select("name.*")
+        .where(F.col("spelling").isNotNull())
+        .groupBy("table_name", "spelling")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .withColumn("_name", F.lower(F.trim("spelling", F.lit(" \t\r\n"))))
+    )
+    same = Window.partitionBy("table_name", "_name")
+    preferred = F.first("spelling").over(same.orderBy(F.desc("occurrences"), "spelling"))
+    return (
+        spellings.withColumns({"preferred": preferred, "_spellings": F.count(F.lit(1)).over(same)})
+        .where("_spellings > 1")
+        .select("table_name", "spelling", "occurrences", "preferred")
+    )

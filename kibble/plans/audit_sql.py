@@ -85,3 +85,21 @@ WAREHOUSE_ORPHAN_KEYS = f"WITH {_CHECK_CTES}\n" + "\nUNION ALL\n".join(
     for t, spec in WAREHOUSE.items()
     for fk, parent in spec.foreign_keys.items()
 )
+
+LOOKUP_NAME_VARIANTS = """WITH texts AS (
+  SELECT unnest(['product_category', 'product_brand', 'product_material', 'product_color', 'product_size', 'pet_category',
+                 'country', 'country', 'country', 'country']) AS table_name,
+         unnest([product_category, product_brand, product_material, product_color, product_size, pet_category,
+                 customer_country, seller_country, store_country, supplier_country]) AS spelling
+  FROM sales_wide
+),
+counted AS (
+  SELECT table_name, spelling, lower(trim(spelling, ' ' || chr(9) || chr(10) || chr(13))) AS name, count(*) AS occurrences
+  FROM texts WHERE spelling IS NOT NULL GROUP BY ALL
+),
+best AS (
+  SELECT table_name, name, count(*) AS spellings, first(spelling ORDER BY occurrences DESC, spelling) AS preferred
+  FROM counted GROUP BY ALL
+)
+SELECT table_name, spelling, occurrences, preferred
+FROM counted JOIN best USING (table_name, name) WHERE spellings > 1"""

@@ -600,3 +600,29 @@ REPORT_SORT_KEYS["time_monthly_yearly_trends"] = ("sales_year", "sales_month")
 REPORT_SORT_KEYS["time_revenue_period_comparison"] = ("sales_year", "sales_month")
 REPORT_SORT_KEYS["store_distribution_city_country"] = ("store_country", "store_city")
 REPORT_SORT_KEYS["quality_rating_sales_correlation"] = ()
+
+
+def customer_retention_by_cohort(w: Warehouse) -> DataFrame:
+    """How many customers of each first-purchase month buy again in each later month.
+
+    The fact is reduced to each customer's set of months in one shuffle; what
+    follows works on one row per cohort and month.  Months in which nobody of
+    a cohort bought have no row.
+    """
+    month = (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("month")
+    months = w["fact_sales"].select("customer_id", month).groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    active = (
+        months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+        .groupBy("first", "month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # Every customer of a cohort buys in its first month, so that is the largest count.
+    sized = active.withColumn("cohort_size", F.max("customers").over(Window.partitionBy("first")))
+    return sized.select(
+        F.floor(F.col("first") / 12).cast("int").alias("cohort_year"),
+        (F.col("first") % 12 + 1).cast("int").alias("cohort_month"),
+        (F.col("month") - F.col("first")).cast("int").alias("months_later"),
+        "cohort_size",
+        "customers",
+        share_pct(F.col("customers"), F.col("cohort_size")).alias("retention_pct"),
+    )

@@ -219,3 +219,12 @@ mix AS (
 SELECT s.name AS store_name, s.location AS store_location, m.product_category, m.revenue,
        {sql_share_pct('m.revenue', 'sum(m.revenue) OVER (PARTITION BY m.store_id)')} AS share_pct
 FROM mix m LEFT JOIN store s ON m.store_id = s.id"""
+
+CUSTOMER_RETENTION_BY_COHORT = f"""WITH {WAREHOUSE_CTES},
+active AS (SELECT DISTINCT customer_id, date_trunc('month', sale_date) AS m FROM fact_sales),
+cohort AS (SELECT customer_id, min(m) AS first FROM active GROUP BY customer_id),
+size AS (SELECT first, count(*) AS cohort_size FROM cohort GROUP BY first)
+SELECT year(first)::INT AS cohort_year, month(first)::INT AS cohort_month, date_diff('month', first, m)::INT AS months_later,
+       cohort_size, count(*) AS customers, {sql_share_pct('count(*)', 'cohort_size')} AS retention_pct
+FROM active JOIN cohort USING (customer_id) JOIN size USING (first)
+GROUP BY first, m, cohort_size"""
