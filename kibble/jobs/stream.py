@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kibble.plans.store import WarehouseStore
 from kibble.sources.storage import job_folder
-from kibble.streaming.landing_stream import WarehouseStore, monthly_revenue_stream, warehouse_stream
+from kibble.streaming.landing_stream import monthly_revenue_stream, warehouse_stream
 
 
 def landing_source(data_dir: str) -> str:
@@ -23,7 +24,7 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "stream_warehouse", data_dir, "landing_files")
     query = warehouse_stream(spark, landing_source(data_dir), folder)
     query.awaitTermination()
-    tables = WarehouseStore(spark, folder).latest()
+    tables = WarehouseStore(spark, folder).tables()
     frames = [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n, df in tables.items()
