@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kibble.plans import landing
 from kibble.plans.publish import read_warehouse, report_counts, store_reports, store_warehouse
 from kibble.plans.warehouse import ROW_ID, build_warehouse, with_repeatable_facts, with_row_ids
 from kibble.schema import RAW_COLUMNS, TABLE_NAMES
+from kibble.sources.landing import read_sales_csv
 from kibble.sources.staging import stage_typed
-from kibble.sources.storage import job_folder, read_input, row_counts
+from kibble.sources.storage import job_folder, new_run_folder, read_input, row_counts, write_table
 
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +42,30 @@ def nightly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(row_counts(spark, f"{folder}/warehouse", TABLE_NAMES))
         .unionByName(report_counts(spark, f"{folder}/marts").withColumnRenamed("report_name", "table_name"))
     )
+
+
+def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.customer_version_history(read_input(spark, data_dir, "landing_files"))
+
+
+def load_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Load the CSV exports in folder ``path`` into raw staging and a checked warehouse.
+
+    Returns the row counts of the 18 tables.  Each load writes to a folder
+    of its own; ``latest_csv_load`` names the last one that passed every
+    check, so a failed load changes nothing for readers.
+    """
+    base = job_folder(spark, "csv_folder", path)
+    folder = new_run_folder(base)
+    write_table(read_sales_csv(spark, path), f"{folder}/raw_sales")
+    src = stage_typed(with_row_ids(spark.read.parquet(f"{folder}/raw_sales")), keep=(ROW_ID,))
+    store_warehouse(with_repeatable_facts(build_warehouse(src)), folder)
+    done = spark.createDataFrame([(folder,)], "folder string").withColumn("loaded_at", F.current_timestamp())
+    write_table(done, f"{base}/_loads", mode="append")
+    return row_counts(spark, folder, ["raw_sales", *TABLE_NAMES])
+
+
+def latest_csv_load(spark: SparkSession, path: str) -> str:
+    """Folder of the tables that the last complete load of ``path`` stored."""
+    loads = spark.read.parquet(f"{job_folder(spark, 'csv_folder', path)}/_loads")
+    return loads.agg(F.max_by("folder", "loaded_at")).first()[0]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibble.jobs.inputs import lazy_warehouse
-from kibble.plans.publish import read_warehouse, report_counts, store_reports, store_warehouse
+from kibble.jobs.increment import load_batches
+from kibble.jobs.inputs import lazy_warehouse, typed_sales
+from kibble.plans.marts import REPORTS
+from kibble.plans.publish import read_warehouse, report_changes, report_counts, store_reports, store_warehouse
 from kibble.plans.warehouse import with_repeatable_facts
-from kibble.sources.storage import job_folder
+from kibble.sources.storage import job_folder, read_tables, write_tables
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +23,15 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     marts_folder = job_folder(spark, "marts", data_dir, "sales_wide")
     store_reports(read_warehouse(spark, warehouse_folder), marts_folder)
     return report_counts(spark, marts_folder)
+
+
+def refresh_reports_after_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge ``sales_increment`` into the stored warehouse of ``sales_wide``,
+    replace the reports, and return how much of each changed."""
+    batches = (typed_sales(spark, data_dir, t) for t in ("sales_wide", "sales_increment"))
+    store = load_batches(spark, data_dir, "refresh", batches)
+    reports, earlier = f"{store.folder}/marts", f"{store.folder}/marts_before"
+    store_reports(store.tables(upto=0), reports)
+    write_tables(read_tables(spark, reports, list(REPORTS)), earlier)
+    store_reports(store.tables(), reports)
+    return report_changes(spark, earlier, reports)

@@ -140,3 +140,11 @@ def store_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.customer_retention_by_cohort(lazy_warehouse(spark, data_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.customer_rfm_segments(lazy_warehouse(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.products_bought_together(lazy_warehouse(spark, data_dir))

@@ -626,3 +626,75 @@ def customer_retention_by_cohort(w: Warehouse) -> DataFrame:
         "customers",
         share_pct(F.col("customers"), F.col("cohort_size")).alias("retention_pct"),
     )
+
+
+def fifths(values: DataFrame, column: str, ranges: int = 256) -> Column:
+    """The cut points of ``column`` at each fifth of the rows, as an array from a scalar subquery.
+
+    The k-th is the smallest value that, with all below it, covers k fifths
+    of the rows.  Values are counted first and summed up within ranges of
+    about equal size, so that no task sorts them all.
+    """
+    counts = values.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    steps = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    bounds = counts.agg(F.percentile_approx("value", steps, 10 * ranges)).scalar()
+    ranged = counts.withColumn("bounds", bounds).withColumn("range", F.size(F.filter("bounds", lambda b: b < F.col("value"))))
+    ends = ranged.groupBy("range").agg(F.sum("n").alias("rows")).withColumns({
+        "before": F.sum("rows").over(Window.orderBy("range")) - F.col("rows"),
+        "all": F.sum("rows").over(Window.partitionBy()),
+    })
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    reached = ranged.join(ends, "range").select("value", "all", upto.alias("upto"))
+    return reached.agg(F.array(*[F.min(F.when(F.col("upto") * 5 >= F.col("all") * k, F.col("value"))) for k in range(1, 5)])).scalar()
+
+
+def customer_rfm_segments(w: Warehouse) -> DataFrame:
+    """Recency, number of sales and spending of each customer, each scored from 1 to 5.
+
+    A score is one more than the number of whole fifths of all customers
+    that do worse, so customers with equal values get equal scores.
+    """
+    customers = w["fact_sales"].groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_sale"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_price").cast(MONEY).alias("total_spent"),
+    ).withColumn("last_day", F.unix_date("last_sale"))
+    newest = w["fact_sales"].agg(F.max("sale_date")).scalar()
+    measures = ("last_day", "orders", "total_spent")
+    score = lambda c: (1 + F.size(F.filter(f"{c}_fifths", lambda cut: cut < F.col(c)))).cast("int")
+    return customers.withColumns({f"{c}_fifths": fifths(customers, c) for c in measures}).select(
+        "customer_id",
+        F.date_diff(newest, "last_sale").alias("recency_days"),
+        "orders",
+        "total_spent",
+        score("last_day").alias("recency_score"),
+        score("orders").alias("orders_score"),
+        score("total_spent").alias("spent_score"),
+    )
+
+
+def products_bought_together(w: Warehouse, n: int = 5) -> DataFrame:
+    """The ``n`` products whose buyers overlap most with each product's own.
+
+    Similarity is the share of customers who bought both among those who
+    bought either; ties go to the smaller id.  Pairs arise from what each
+    customer bought, once in each direction only after they are counted.
+    """
+    bought = w["fact_sales"].select("customer_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    other = bought.select("customer_id", F.col("product_id").alias("companion_id"))
+    pairs = (
+        bought.join(other, "customer_id").where(F.col("product_id") < F.col("companion_id"))
+        .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("shared_customers"))
+    )
+    either = F.col("buyers") + F.col("companion_buyers") - F.col("shared_customers")
+    rated = (
+        pairs.join(buyers, "product_id")
+        .join(buyers.select(F.col("product_id").alias("companion_id"), F.col("buyers").alias("companion_buyers")), "companion_id")
+        .select("product_id", "companion_id", "shared_customers", (F.col("shared_customers") / either).alias("similarity"))
+    )
+    both = rated.union(rated.select("companion_id", "product_id", "shared_customers", "similarity"))
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "companion_id"))
+    return both.withColumn("position", place).where(F.col("position") <= n).select(
+        "product_id", "companion_id", "position", "shared_customers", "similarity"
+    )

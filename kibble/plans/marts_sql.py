@@ -228,3 +228,26 @@ SELECT year(first)::INT AS cohort_year, month(first)::INT AS cohort_month, date_
        cohort_size, count(*) AS customers, {sql_share_pct('count(*)', 'cohort_size')} AS retention_pct
 FROM active JOIN cohort USING (customer_id) JOIN size USING (first)
 GROUP BY first, m, cohort_size"""
+
+CUSTOMER_RFM_SEGMENTS = f"""WITH {WAREHOUSE_CTES},
+customers AS (
+  SELECT customer_id, date_diff('day', max(sale_date), (SELECT max(sale_date) FROM fact_sales))::INT AS recency_days,
+         count(*) AS orders, sum(total_price)::DECIMAL(18,2) AS total_spent
+  FROM fact_sales GROUP BY customer_id)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS orders_score,
+       (1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER ())::INT AS spent_score
+FROM customers"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {WAREHOUSE_CTES},
+bought AS (SELECT DISTINCT customer_id, product_id FROM fact_sales),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+shared AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS shared_customers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL),
+rated AS (
+  SELECT s.*, shared_customers / (p.n + c.n - shared_customers) AS similarity
+  FROM shared s JOIN buyers p ON s.product_id = p.product_id JOIN buyers c ON s.companion_id = c.product_id)
+SELECT product_id, companion_id, (row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, companion_id))::INT AS position,
+       shared_customers, similarity
+FROM rated QUALIFY position <= 5"""

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kibble.operators.checks import assert_warehouse
 from kibble.plans import marts
@@ -69,3 +70,28 @@ def store_reports(warehouse: Mapping[str, DataFrame], folder: str, parallelism:
 
 def report_counts(spark: SparkSession, folder: str) -> DataFrame:
     return row_counts(spark, folder, list(REPORTS), label="report_name")
+
+
+def report_changes(spark: SparkSession, before: str, now: str) -> DataFrame:
+    """How much of each stored report changed from folder ``before`` to ``now``.
+
+    Rows are compared in all columns, NULL equal to NULL, and repeats count.
+    A correlation that moved by less than 1e-9 is unchanged.
+    """
+    changes = None
+    for name in REPORTS:
+        old, new = (spark.read.parquet(f"{folder}/{name}") for folder in (before, now))
+        columns = new.columns
+        if name == "quality_rating_sales_correlation":
+            earlier = old.agg(F.first(columns[0])).scalar()
+            new = new.select(F.when(F.abs(F.col(columns[0]) - earlier) < 1e-9, earlier).otherwise(F.col(columns[0])).alias(columns[0]))
+        both = new.withColumn("_now", F.lit(1)).unionByName(old.withColumn("_now", F.lit(0)))
+        more = both.groupBy(*columns).agg(F.sum("_now").alias("_rows"), F.sum(2 * F.col("_now") - 1).alias("_more"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        change = more.agg(
+            total("_rows").alias("row_count"),
+            total(F.greatest("_more", F.lit(0))).alias("rows_new"),
+            total(F.greatest(-F.col("_more"), F.lit(0))).alias("rows_gone"),
+        ).select(F.lit(name).alias("report_name"), "row_count", "rows_new", "rows_gone")
+        changes = change if changes is None else changes.unionByName(change)
+    return changes

@@ -51,3 +51,20 @@ def test_stream_jobs_count_first_arrivals_once(spark, small):
     expected_revenue = qualifying.agg(F.sum(typed_column("sale_total_price"))).first()[0]
     revenue = stream.stream_monthly_revenue(spark, small).agg(F.sum("revenue")).first()[0]
     assert revenue == expected_revenue
+
+
+def test_refreshed_reports_add_up(spark, small):
+    before = {r.report_name: r.row_count for r in marts.build_marts(spark, small).collect()}
+    changes = marts.refresh_reports_after_increment(spark, small).collect()
+    assert {r.report_name: r.row_count - r.rows_new + r.rows_gone for r in changes} == before
+    assert any(r.rows_gone for r in changes)
+
+
+def test_csv_folder_load_equals_landed_records(spark, small, scratch):
+    for r in spark.read.parquet(f"{small}/landing_files.parquet").collect():
+        with open(f"{scratch}/{r.file_id}.csv", "w", newline="", encoding="utf-8") as f:
+            f.write(r.body)
+    counts = {r.table_name: r.row_count for r in landing.load_csv_folder(spark, scratch).collect()}
+    assert set(counts) == {"raw_sales", *TABLE_NAMES}
+    assert counts["raw_sales"] == landing.ingest_sales_csv(spark, small).count()
+    assert spark.read.parquet(f"{landing.latest_csv_load(spark, scratch)}/fact_sales").count() == counts["fact_sales"]
