@@ -2,9 +2,10 @@
 
 For each distinct line a HyperLogLog sketch gathers the sites that show it.
 Sketches merge, so each task sends one small sketch for each line however
-often the line occurs.  A line whose estimate is far above or below the
-threshold is settled; for those near it the distinct sites are counted
-exactly.  All steps are DataFrame operations.
+often the line occurs.  Lines whose estimate may reach the threshold are
+counted exactly, over one document of each group of near-duplicates: the
+lines of a text that was copied to many sites aren't boilerplate.  All
+steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,61 +14,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.llm.tables import spread_join, stored, text_hash
+from kibble.llm.text_groups import near_text_groups
 
 #: A sketch has 2 ** PRECISION registers; its standard error is 1.04 / sqrt(registers).
 PRECISION = 8
-#: Estimates nearer to the threshold than this part of it, and one site, are checked.
+#: Estimates below the threshold by up to this part of it, or one site, are checked.
 DOUBT = 0.25
 
 
 def document_lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
-    """One row for each line: document, position, site, size, and a hash of what it says (null if blank)."""
+    """One row for each line: document, position, site, and a hash of what it says (null if blank)."""
     said = F.lower(F.trim("said"))
     return (
         docs.select(F.col(doc_id).alias("doc"), text_hash(F.col(text)).alias("text_hash"), F.col(site).alias("site"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "said"))
-        .select("doc", "text_hash", "site", "at", F.length("said").alias("size"), F.when(said != "", F.xxhash64(said)).alias("line"))
+        .select("doc", "text_hash", "site", "at", F.when(said != "", F.xxhash64(said)).alias("line"))
     )
 
 
-def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines that at least ``min_sites`` distinct sites show."""
+def shared_lines(lines: DataFrame, groups: DataFrame, min_sites: int) -> DataFrame:
+    """Hashes of the lines that at least ``min_sites`` distinct sites show.
+
+    Of the texts that ``groups`` (text_hash, root) puts together, and of
+    equal ones, only one document that has the line counts.
+    """
     low = min(min_sites * (1 - DOUBT), min_sites - 1)
-    high = max(min_sites * (1 + DOUBT), min_sites + 1)
     sites = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("site").cast("string"), F.lit(PRECISION)))
-    likely = stored(lines.where("line is not null").groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= low), "likely_lines")
-    doubtful = likely.where(F.col("sites") < high).select("line")
-    counted = (
-        spread_join(lines.select("line", "site").where("line is not null and site is not null"), doubtful, ["line"])
-        .distinct()
-        .groupBy("line")
-        .count()
-        .where(F.col("count") >= min_sites)
-    )
-    return likely.where(F.col("sites") >= high).select("line").union(counted.select("line"))
+    likely = stored(lines.where("line is not null").groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= low).select("line"), "likely_lines")
+    shown = lines.where("line is not null and site is not null").select("line", "text_hash", F.xxhash64("site").alias("site"), F.xxhash64("doc", "text_hash", "site").alias("nth"))
+    grouped = spread_join(spread_join(shown, likely, ["line"]), groups, ["text_hash"], "left")
+    once = grouped.groupBy("line", F.coalesce("root", "text_hash").alias("root")).agg(F.min_by("site", "nth").alias("site"))
+    return once.select("line", "site").distinct().groupBy("line").count().where(F.col("count") >= min_sites).select("line")
 
 
-def remove_shared_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 5, max_part: float = 0.5
-) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 5) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` or more sites show.
 
     Lines are compared without outer spaces and case.  Every row and column
-    stays; only ``text`` changes.  A document of which more than
-    ``max_part`` of the characters would go is a copy of other documents
-    rather than a page with boilerplate: it stays whole, for document
-    deduplication to judge.  Null and empty texts stay as they are, blank
-    lines are never removed, and a null site counts as none.
+    stays; only ``text`` changes.  Near-duplicate documents count as one
+    site, so copies keep their lines, for document deduplication to judge.
+    A document without a line of its own stays whole.  Null and empty texts
+    stay as they are, blank lines are never removed, and a null site counts
+    as none.
     """
     lines = document_lines(docs, doc_id, text, site)
-    shared = stored(shared_lines(lines, min_sites).withColumn("shared", F.lit(True)), "shared_lines")
+    shared = stored(shared_lines(lines, near_text_groups(docs, doc_id, text), min_sites).withColumn("shared", F.lit(True)), "shared_lines")
+    goes = F.col("shared").isNotNull()
     flags = (
         spread_join(lines.drop("site"), shared, ["line"], "left")
         .groupBy("doc", "text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "size", F.col("shared").isNotNull().alias("goes")))).alias("lines"))
-        .where(F.exists("lines", lambda x: x.goes))
-        .withColumn("gone", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + F.when(x.goes, x["size"]).otherwise(0)))
-        .withColumn("all", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["size"]))
-        .where(F.col("gone") <= max_part * F.col("all"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", goes.alias("goes"), (~goes & F.col("line").isNotNull()).alias("own")))).alias("lines"))
+        .where(F.exists("lines", lambda x: x.goes) & F.exists("lines", lambda x: x.own))
         .select("doc", "text_hash", F.transform("lines", lambda x: x.goes).alias("goes"))
     )
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), text_hash(F.col(text)).alias("hash"))

@@ -15,6 +15,7 @@ from kibble.llm.line_dedup import remove_shared_lines
 from kibble.llm.near_duplicates import anchors, drop_near_duplicates, near_duplicate_groups
 from kibble.llm.packing import Packer, Piece, pack_documents
 from kibble.llm.queries import tokenizer
+from kibble.llm.text_groups import fingerprints, near_text_groups
 from kibble.llm.tokens import word_encoder
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ne") for b in ("ra", "su", "ti", "vo") for c in ("n", "s", "l", "r", "m")]
@@ -106,6 +107,31 @@ def test_copies_keep_their_lines(spark):
     assert remove_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_goes_however_large_its_part(spark):
+    rng = random.Random(12)
+    notice, copied = words(rng, 60), [words(rng, 30) for _ in range(8)]
+    rows = [(i, f"{notice}\n{words(rng, 6)}", f"s{i}") for i in range(10)]
+    rows += [(20 + i, "\n".join([*copied, words(rng, 1)][: 8 + i % 2]), f"s{i}") for i in range(10)] + [(40, notice + "\n", "s1")]
+    got = {r.doc_id: r.text for r in remove_shared_lines(table(spark, rows)).collect()}
+    assert got == {i: text.split("\n")[1] if i < 10 else text for i, text, _ in rows}
+
+
+def test_text_groups_equal_near_duplicate_groups(spark):
+    rng = random.Random(13)
+    rows = [(0, "", "s"), (1, "ein", "s"), (2, " zwei\tworte ", "s"), (3, "nun drei Worte", "s"), (4, None, "s")]
+    for _ in range(30):
+        base = rng.choices(WORDS, k=200)
+        for _ in range(rng.choice((1, 2, 6))):
+            base[rng.randrange(200)] = rng.choice(WORDS).upper()
+            rows.append((len(rows), " ".join(base), "s"))
+    docs = table(spark, rows)
+    prints = {r.text_hash: r.fingerprint for r in fingerprints(docs, "doc_id", "text", 3).collect()}
+    near = near_duplicate_groups(docs).where("fingerprint <> 0").collect()
+    assert prints == {r.text_hash: r.fingerprint for r in near}
+    root = {r.text_hash: r.root for r in near_text_groups(docs, "doc_id", "text").collect()}
+    assert root and {(r.text_hash, root.get(r.text_hash, r.fingerprint)) for r in near} == {(r.text_hash, r.root) for r in near}
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     from xxhash import xxh64_intdigest
 
