@@ -2,7 +2,8 @@
 
 Each document is compared with an item in windows as long as the item.  A
 window can only be similar to an item if they share a shingle, so windows
-are laid where a shared shingle would put the item's start.  A window's
+are laid where a shared shingle would put the item's start; a document
+shorter than the item is one window.  A window's
 SimHash is looked up in blocks of bits: if two fingerprints differ in at
 most RADIUS bits, some block of theirs differs in one bit at most, so the
 lookup returns every item within the radius.  The weighted similarity of
@@ -101,12 +102,13 @@ class ItemIndex:
                 for i in np.flatnonzero(known[at] == grams).tolist():
                     for offset, size in places[at[i]]:
                         start = max(min(i - offset, int(last[i]) - size), int(first[i]))
-                        if i + width <= last[i] and start + size <= last[i]:
+                        shingled = min(size, int(last[i]) - start) - width + 1
+                        if i + width <= last[i] and shingled / (size - width + 1) >= self.min_similarity:
                             windows.add((int(rows[i]), width, size, start))
             for row, found in groupby(sorted(windows), lambda w: w[0]):
                 best: dict[int, tuple[float, int]] = {}
                 for _, width, size, start in found:
-                    grams = shingles(hashes[start : start + size], width)
+                    grams = shingles(hashes[start : min(start + size, int(last[start]))], width)
                     values = self.values(majority(grams))
                     near = {i for b, v in enumerate(values) for i in self.blocks.get((size, b, v), ())}
                     for item in near:

@@ -260,6 +260,17 @@ def test_leaks_against_all_windows(spark):
     assert drop_leaks(docs, bench.limit(0)).count() == len(rows) and find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_documents_shorter_than_the_item_leak_it(spark):
+    rng = random.Random(14)
+    item = rng.sample(WORDS, 40)
+    cuts = {1: item[:-2], 2: item[2:], 3: item[1:-1], 4: item[:20], 5: item[:3], 6: item}
+    docs = table(spark, [(i, " ".join(w), "s") for i, w in cuts.items()])
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    got = {r.doc_id: (r.item_id, r.similarity, r.first_word) for r in find_leaks(docs, bench).collect()}
+    assert got == {1: (7, 34 / 36, 0), 2: (7, 34 / 36, 0), 3: (7, 34 / 36, 0), 6: (7, 1.0, 0)}
+    assert {r.doc_id for r in drop_leaks(docs, bench).collect()} == {4, 5}
+
+
 def test_encoder_equals_the_tokenizer(spark):
     import pyarrow as pa
 
