@@ -29,10 +29,16 @@ FORMS = {
 }
 #: Four numbers of at most 255.
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
-#: Words that could be identifiers: at least six characters with four digits or an at sign.
-CANDIDATE = r"(?<!\S)(?=\S{6})(?=\S*@|(?:[^\s0-9]*+[0-9]){4})\S++"
 #: Marks that surround a word without being part of it.
 OUTER = "\"'()[]{}<>.,;:!?"
+#: A word of digit groups joined by brackets, dots or hyphens.
+NUMBER = r"\(?[0-9][0-9().-]*+(?=[\"'()\[\]{}<>.,;:!?]*+(?!\S))"
+#: What could be an identifier: numbers joined by single spaces, or one word.
+CANDIDATE = rf"(?<!\S)(?:{NUMBER}(?: {NUMBER})++|(?=\S{{6}})(?=\S*@|(?:[^\s0-9]*+[0-9]){{4}})\S++)"
+#: Candidates have at least six characters, with four digits or an at sign.
+ENOUGH = r"(?s)^(?=.{6})(?:[^@]*+@|(?:[^0-9]*+[0-9]){4})"
+#: A number that starts with a group in brackets, which belong to it.
+BRACKETED = r"^\([0-9]+\)[ .-]?\(?[0-9]"
 #: Characters before a span in which its pattern, the word that precedes it, is looked for.
 CONTEXT = 60
 
@@ -77,7 +83,7 @@ def pattern(before: Column) -> Column:
 
 
 def mentions(texts: DataFrame) -> DataFrame:
-    """Spans of all kinds, and words that could be identifiers outside of them (kind null).
+    """Spans of all kinds, and words and spaced numbers that could be identifiers outside of them (kind null).
 
     A match starts where all earlier matches and what lies between them end.
     Positions are summed over rows of matches rather than within the text's
@@ -89,7 +95,7 @@ def mentions(texts: DataFrame) -> DataFrame:
     size = F.length("value")
     stop = F.sum(F.col("gap") + size).over(Window.partitionBy("doc", "text_hash", "kind").orderBy("nth")).cast("int")
     rows = rows.withColumn("stop", stop).withColumn("start", F.col("stop") - size)
-    wanted = F.col("kind") == other
+    wanted = (F.col("kind") == other) & F.col("value").rlike(ENOUGH)
     for i, kind in enumerate(KINDS):
         wanted = F.when(F.col("kind") == i, valid(kind, F.col("value"))).otherwise(wanted)
     rows = rows.where(wanted)
@@ -100,8 +106,9 @@ def mentions(texts: DataFrame) -> DataFrame:
     free = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(ahead, F.col("stop")) >= F.col("stop"))
     rows = rows.withColumn("free", free).where(formed | F.col("free"))
     outer = F.lit(OUTER)
-    bare = F.when(formed, F.col("value")).otherwise(F.trim("value", outer))
-    start = F.when(formed, F.col("start")).otherwise(F.col("start") + size - F.length(F.ltrim("value", outer)))
+    whole = F.when(formed | F.col("value").rlike(BRACKETED), F.col("value")).otherwise(F.ltrim("value", outer))
+    bare = F.when(formed, F.col("value")).otherwise(F.rtrim(whole, outer))
+    start = F.col("start") + size - F.length(whole)
     return rows.select(
         "doc", "text_hash", start.alias("start"), (start + F.length(bare)).alias("stop"), F.when(formed, F.col("kind")).alias("kind"), bare.alias("value"), pattern(F.col("before")).alias("pattern")
     ).where("value <> ''")

@@ -122,6 +122,16 @@ def test_words_that_introduce_numbers_reveal_others(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_words_reveal_numbers_with_spaces(spark):
+    """All numbers are made up for the test."""
+    rows = [(i, f"text {i} phone: +1 826 55{i:05d} end") for i in range(30)] + [(50 + i, f"card: {n} end") for i, n in enumerate(["4111 1111 1111 1111", "4012 8888 8888 1881", "5555 5555 5555 4444", "5105 1051 0510 5100", "4222 2222 2222 2220"])]
+    numbers = {100: ("phone", "826 555 4081"), 101: ("phone", "(826) 555-4081"), 102: ("phone", "826.555 4081"), 103: ("card", "4111 1111 1111 1112"), 104: ("phone", "(826)555-4081")}
+    rows += [(i, f"my {kind}: {n}, or 12 34 56") for i, (kind, n) in numbers.items()] + [(200, "phone: 1 2 3x"), (201, "1 " * 60_000 + "x"), (202, "1 2 3 4" + "(" * 60_000 + "x")]
+    got = {r.doc_id: r.s for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", span_list(F.col("spans")).alias("s")).collect()}
+    assert {i: got[i] for i in numbers} == {i: f"{k}:{5 + len(k)}:{5 + len(k) + len(n)}" for i, (k, n) in numbers.items()}
+    assert got[200] == got[201] == got[202] == ""
+
+
 TURNS = "conv_id long, turn long, role string, text string"
 
 
