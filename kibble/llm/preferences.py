@@ -42,7 +42,8 @@ def preference_examples(
     exclusive, and cover the assistant's texts and their end marks.  A pair
     of equal conversations has a prompt and empty completions; one that
     lacks a side has an empty prompt and one completion.  ``part`` counts
-    rows of TURNS turns each, from 0 in most conversations.  A turn that is
+    rows of TURNS turns each, from 0 in most conversations;
+    ``with_whole_prompts`` joins their prompts.  A turn that is
     stored twice counts once, turns with the same number are sorted by role
     and text, null roles count as "user" and null texts as empty.
     """
@@ -71,3 +72,11 @@ def preference_examples(
         F.col("rejected.text").alias("rejected"),
         F.col("rejected.trained").alias("rejected_spans"),
     )
+
+
+def with_whole_prompts(examples: DataFrame) -> DataFrame:
+    """The rows of ``preference_examples`` that have a completion, each with the prompts of all its conversation's parts in order."""
+    parts = F.array_sort(F.collect_list(F.struct("part", "prompt")))
+    prompts = examples.where("prompt <> ''").groupBy(F.struct("conv_id").alias("key")).agg(F.array_join(F.transform(parts, lambda p: p["prompt"]), "").alias("whole"))
+    rows = examples.where("chosen <> '' or rejected <> ''").withColumn("key", F.struct("conv_id"))
+    return rows.join(prompts, "key", "left").withColumn("prompt", F.coalesce("whole", F.lit(""))).select(examples.columns)

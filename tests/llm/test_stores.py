@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kibble.llm.personal_data import KINDS, find_personal_data, span_list
-from kibble.llm.preferences import preference_examples
+from kibble.llm.preferences import preference_examples, with_whole_prompts
 from kibble.llm.queries import tokenizer
 from kibble.llm.token_store import read_tokens, with_starts, write_tokens
 from kibble.llm.tokens import word_encoder
@@ -156,3 +156,12 @@ def test_long_conversations_continue_in_parts(spark):
     assert [r.part for r in rows] == [0, 1, 2] and "".join(r.prompt + r.chosen for r in rows).count("<|end|>") == 300
     assert rows[2].chosen == "<|assistant|>\nt299<|end|>\n" and rows[2].rejected == ""
     assert preference_examples(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_late_completions_get_the_whole_prompt(spark):
+    turns = [(c, i, "user", f"t{i}") for c in (1, None) for i in range(300)] + [(2, 0, "user", "nur hier")]
+    df = spark.createDataFrame(turns, TURNS)
+    rows = with_whole_prompts(preference_examples(df, df.where("turn < 299 and (conv_id = 1 or conv_id is null)"))).collect()
+    prompt = "".join(f"<|user|>\nt{i}<|end|>\n" for i in range(299))
+    last = "<|user|>\nt299<|end|>\n"
+    assert {(r.conv_id, r.part, r.prompt, r.chosen) for r in rows} == {(1, 2, prompt, last), (None, 2, prompt, last), (2, 0, "", "<|user|>\nnur hier<|end|>\n")}
