@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from kibble.llm import toxicity
 from kibble.llm.decontamination import drop_leaks, find_leaks
+from kibble.llm.license_scan import scan_licenses
+from kibble.llm.license_texts import PHRASES, TEXTS
 from kibble.llm.line_dedup import remove_shared_lines
 from kibble.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kibble.llm.packing import pack_documents
 from kibble.llm.personal_data import KINDS, find_personal_data, span_list
+from kibble.llm.ranked_search import search
+from kibble.llm.source_divergence import source_divergence
 from kibble.llm.token_store import read_tokens, with_starts, write_tokens
 from kibble.llm.tokens import read_definition
 from kibble.llm.vector_search import top_products
@@ -121,3 +125,28 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer())
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    found = search(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names or quotes, and where it names them."""
+    documents, places = scan_licenses(read_input(spark, data_dir, "documents"), PHRASES + TEXTS)
+    base = F.col("nth") < len(PHRASES)
+    labels = lambda of: F.array_join(F.array_sort(F.collect_set(of)), ",")
+    start = F.when(base, F.col("first_word"))
+    found = places.groupBy("doc_id", "text_hash").agg(
+        F.count(start).alias("n_base"), F.min(start).alias("first_word"), F.max(start).alias("last_word"), labels(F.when(base, F.col("label"))).alias("base_labels"), labels("label").alias("labels"), F.max("similarity").alias("score")
+    )
+    same = documents["doc_id"].eqNullSafe(found["doc_id"]) & (documents["text_hash"] == found["text_hash"])
+    joined = documents.join(found, same, "left").select(documents["doc_id"], "n_words", *found.columns[2:])
+    return joined.na.fill(0, ["n_base", "score"]).na.fill("", ["base_labels", "labels"])
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words that set each one apart."""
+    return source_divergence(read_input(spark, data_dir, "documents"))
