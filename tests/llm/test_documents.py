@@ -116,6 +116,23 @@ def test_boilerplate_goes_however_large_its_part(spark):
     assert got == {i: text.split("\n")[1] if i < 10 else text for i, text, _ in rows}
 
 
+@pytest.mark.parametrize("notice, own", [(100, 6), (300, 6), (1000, 30)])
+def test_texts_below_a_long_notice_are_no_copies(spark, notice, own):
+    """Near-duplicates by fingerprint, as one long notice outweighs what 40 sites wrote below it."""
+    rng = random.Random(notice)
+    note = words(rng, notice)
+    rows = [(i, f"{note}\n{words(rng, own)}", f"s{i}") for i in range(40)]
+    got = {r.doc_id: r.text for r in remove_shared_lines(table(spark, rows)).collect()}
+    assert got == {i: text.split("\n")[1] for i, text, _ in rows}
+
+
+def test_copies_with_a_changed_word_keep_their_lines(spark):
+    rng = random.Random(14)
+    copied, below = "\n".join(words(rng, 2000) for _ in range(3)), rng.choices(WORDS, k=60)
+    rows = [(i, copied + "\n" + " ".join(below[:i] + ["changed"] + below[i + 1 :]), f"s{i}") for i in range(20)]
+    assert {r.doc_id: r.text for r in remove_shared_lines(table(spark, rows)).collect()} == {i: text for i, text, _ in rows}
+
+
 def test_text_groups_equal_near_duplicate_groups(spark):
     rng = random.Random(13)
     rows = [(0, "", "s"), (1, "ein", "s"), (2, " zwei\tworte ", "s"), (3, "nun drei Worte", "s"), (4, None, "s")]
