@@ -30,12 +30,10 @@ OWN_WORDS = 5
 
 
 def document_lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
-    """One row for each line that isn't blank: document, its number of such lines and their length, site, position, what the line says and a hash of it."""
-    said = F.transform(F.split(F.col(text), "\n"), lambda x: F.lower(F.trim(x)))
-    rows = docs.select(F.col(doc_id).alias("doc"), text_hash(F.col(text)).alias("text_hash"), F.col(site).alias("site"), said.alias("lines"))
-    full = F.filter("lines", lambda x: x != "")
-    rows = rows.select("doc", "text_hash", "site", F.size(full).alias("n_lines"), F.length(F.array_join(full, "")).alias("chars"), F.posexplode("lines").alias("at", "said"))
-    return rows.where("said <> ''").withColumn("line", F.xxhash64("said"))
+    """One row for each line that isn't blank: document and its length, site, position, length, what the line says and a hash of it."""
+    rows = docs.select(F.col(doc_id).alias("doc"), text_hash(F.col(text)).alias("text_hash"), F.col(site).alias("site"), F.length(text).alias("chars"), F.col(text).alias("text"))
+    lines = rows.select("doc", "text_hash", "site", "chars", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return lines.select("doc", "text_hash", "site", "chars", "at", F.length("line").alias("size"), F.lower(F.trim("line")).alias("said")).where("said <> ''").withColumn("line", F.xxhash64("said"))
 
 
 def copied_texts(docs: DataFrame, likely: DataFrame, at_likely: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
@@ -46,7 +44,7 @@ def copied_texts(docs: DataFrame, likely: DataFrame, at_likely: DataFrame, doc_i
     own, and most pairs of neighbouring words there are in no other text of
     the group: then a long notice only made the texts look alike.
     """
-    places = at_likely.groupBy("doc", "text_hash", "at").agg(F.first("chars").alias("chars"), F.first(F.length("said")).alias("size"))
+    places = at_likely.groupBy("doc", "text_hash", "at").agg(F.first("chars").alias("chars"), F.first("size").alias("size"))
     mostly = places.groupBy("doc", "text_hash").agg(F.sum("size").alias("size"), F.first("chars").alias("chars")).where("2 * size > chars").select("text_hash").distinct()
     texts = stored(docs.join(mostly, text_hash(F.col(text)) == F.col("text_hash"), "left_semi").select(doc_id, text, site), "mostly_shared")
     groups = stored(near_text_groups(texts, doc_id, text), "near_texts")
@@ -84,13 +82,14 @@ def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     sites = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("site").cast("string"), F.lit(PRECISION)))
     low = min(min_sites * (1 - DOUBT), min_sites - 1)
     likely = stored(lines.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= low).select("line"), "likely_lines")
-    at_likely = stored(spread_join(lines, likely, ["line"]), "likely_places")
+    at_likely = stored(spread_join(lines.drop("said"), likely, ["line"]), "likely_places")
     shared = stored(shared_lines(at_likely, copied_texts(docs, likely, at_likely, doc_id, text, site), min_sites), "shared_lines")
-    flags = spread_join(at_likely, shared, ["line"]).groupBy("doc", "text_hash").agg(F.collect_set("at").alias("goes"), F.first("n_lines").alias("n_lines")).where(F.size("goes") < F.col("n_lines"))
+    flags = spread_join(at_likely, shared, ["line"]).groupBy("doc", "text_hash").agg(F.collect_set("at").alias("goes"))
 
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), text_hash(F.col(text)).alias("hash"))
     joined = rows.join(flags, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("text_hash")), "left")
-    said = F.split(F.col("row")[text], "\n")
-    stays = F.array_except(F.sequence(F.lit(0), F.size(said) - 1), F.col("goes"))
-    new = F.when(F.col("goes").isNull(), F.col("row")[text]).otherwise(F.array_join(F.transform(stays, lambda i: F.get(said, i)), "\n"))
-    return joined.select(*(new.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
+    split = joined.select("row", "goes", F.when(F.col("goes").isNotNull(), F.split(F.col("row")[text], "\n")).alias("lines"))
+    stays = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("goes"))
+    cut = split.select("row", F.when(F.col("goes").isNotNull(), F.transform(stays, lambda i: F.get("lines", i))).alias("left"))
+    new = F.when(F.exists("left", lambda x: F.trim(x) != ""), F.array_join("left", "\n")).otherwise(F.col("row")[text])
+    return cut.select(*(new.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
