@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kibble.plans import landing
-from kibble.plans.publish import read_warehouse, report_counts, store_reports, store_warehouse
-from kibble.plans.warehouse import ROW_ID, build_warehouse, with_repeatable_facts, with_row_ids
+from kibble.plans.publish import latest_load, load_warehouse, read_warehouse, report_counts, store_reports
+from kibble.plans.warehouse import ROW_ID, with_row_ids
 from kibble.schema import RAW_COLUMNS, TABLE_NAMES
 from kibble.sources.landing import read_sales_csv
 from kibble.sources.staging import stage_typed
@@ -35,11 +34,11 @@ def nightly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.land_raw(read_input(spark, data_dir, "landing_files"), f"{folder}/raw_sales")
     raw = spark.read.parquet(f"{folder}/raw_sales").select(*RAW_COLUMNS)
     src = stage_typed(with_row_ids(raw), keep=(ROW_ID,))
-    store_warehouse(with_repeatable_facts(build_warehouse(src)), f"{folder}/warehouse")
+    warehouse = load_warehouse(src, f"{folder}/warehouse")
     store_reports(read_warehouse(spark, f"{folder}/warehouse"), f"{folder}/marts")
     return (
         row_counts(spark, folder, ["raw_sales"])
-        .unionByName(row_counts(spark, f"{folder}/warehouse", TABLE_NAMES))
+        .unionByName(row_counts(spark, warehouse, TABLE_NAMES))
         .unionByName(report_counts(spark, f"{folder}/marts").withColumnRenamed("report_name", "table_name"))
     )
 
@@ -59,13 +58,10 @@ def load_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     folder = new_run_folder(base)
     write_table(read_sales_csv(spark, path), f"{folder}/raw_sales")
     src = stage_typed(with_row_ids(spark.read.parquet(f"{folder}/raw_sales")), keep=(ROW_ID,))
-    store_warehouse(with_repeatable_facts(build_warehouse(src)), folder)
-    done = spark.createDataFrame([(folder,)], "folder string").withColumn("loaded_at", F.current_timestamp())
-    write_table(done, f"{base}/_loads", mode="append")
+    load_warehouse(src, base, folder)
     return row_counts(spark, folder, ["raw_sales", *TABLE_NAMES])
 
 
 def latest_csv_load(spark: SparkSession, path: str) -> str:
     """Folder of the tables that the last complete load of ``path`` stored."""
-    loads = spark.read.parquet(f"{job_folder(spark, 'csv_folder', path)}/_loads")
-    return loads.agg(F.max_by("folder", "loaded_at")).first()[0]
+    return latest_load(spark, job_folder(spark, "csv_folder", path))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibble.jobs.inputs import lazy_warehouse, typed_sales
+from kibble.jobs.inputs import typed_sales
 from kibble.plans import warehouse as wh
-from kibble.plans.publish import store_warehouse
-from kibble.plans.warehouse import with_repeatable_facts
+from kibble.plans.publish import load_warehouse
 from kibble.schema import TABLE_NAMES
 from kibble.sources.staging import stage_typed
 from kibble.sources.storage import job_folder, read_input, row_counts
@@ -92,6 +91,5 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and store the 17 warehouse tables; return their row counts."""
-    folder = job_folder(spark, "warehouse", data_dir, "sales_wide")
-    store_warehouse(with_repeatable_facts(lazy_warehouse(spark, data_dir)), folder)
+    folder = load_warehouse(typed_sales(spark, data_dir), job_folder(spark, "warehouse", data_dir, "sales_wide"))
     return row_counts(spark, folder, TABLE_NAMES)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kibble.jobs.increment import load_batches
-from kibble.jobs.inputs import lazy_warehouse, typed_sales
+from kibble.jobs.inputs import typed_sales
 from kibble.plans.marts import REPORTS
-from kibble.plans.publish import read_warehouse, report_changes, report_counts, store_reports, store_warehouse
-from kibble.plans.warehouse import with_repeatable_facts
+from kibble.plans.publish import load_warehouse, read_warehouse, report_changes, report_counts, store_reports
 from kibble.sources.storage import job_folder, read_tables, write_tables
 
 
@@ -19,7 +18,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension files it needs and the fact's columns it aggregates.
     """
     warehouse_folder = job_folder(spark, "warehouse", data_dir, "sales_wide")
-    store_warehouse(with_repeatable_facts(lazy_warehouse(spark, data_dir)), warehouse_folder)
+    load_warehouse(typed_sales(spark, data_dir), warehouse_folder)
     marts_folder = job_folder(spark, "marts", data_dir, "sales_wide")
     store_reports(read_warehouse(spark, warehouse_folder), marts_folder)
     return report_counts(spark, marts_folder)

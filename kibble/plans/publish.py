@@ -1,9 +1,9 @@
-"""Storing the warehouse and the reports: check first, then replace.
+"""Storing the warehouse and the reports: write, check, then switch readers over.
 
-There is no cross-table transaction on plain Parquet, so every check runs
-before the first table is written.  The tables are persisted for the
-checks, and the writes then read the same cached partitions (a lost
-executor's partitions are recomputed from the deterministic lineage).
+There is no cross-table transaction on plain Parquet.  So every load writes
+its tables to a folder of its own and checks them there.  A log names the
+loads that passed, and readers take the last of them: a load that fails at
+any point leaves them with the tables they had.
 """
 
 from __future__ import annotations
@@ -16,29 +16,35 @@ from pyspark.sql import functions as F
 
 from kibble.operators.checks import assert_warehouse
 from kibble.plans import marts
+from kibble.plans.bulk_load import write_warehouse
 from kibble.plans.marts import REPORT_SORT_KEYS, REPORTS
-from kibble.sources.storage import read_tables, row_counts, run_concurrently, write_sorted, write_tables
+from kibble.sources.storage import new_run_folder, read_tables, row_counts, run_concurrently, write_sorted, write_table
 from kibble.schema import TABLE_NAMES
 
 
-def store_warehouse(tables: Mapping[str, DataFrame], folder: str, parallelism: int = 8) -> None:
-    """Check every constraint, then write all tables under ``folder``.
+def load_warehouse(src: DataFrame, base: str, folder: str | None = None, parallelism: int = 8) -> str:
+    """Store and check the 17 tables of the typed rows ``src``, and make them what readers of ``base`` get.
 
-    Raises ``WarehouseCheckError`` and writes nothing when a check fails.
+    Returns the folder of the tables, by default a new one below ``base``.
+    Raises ``WarehouseCheckError`` when a check fails; readers of ``base``
+    then keep the tables of the load before.
     """
-    persisted = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in tables.items()}
-    try:
-        # Fill the caches side by side: each table is its own scan-and-aggregate job.
-        run_concurrently([df.count for df in persisted.values()], parallelism)
-        assert_warehouse(persisted, parallelism=min(parallelism, 3))
-        write_tables(persisted, folder, parallelism=parallelism)
-    finally:
-        for df in persisted.values():
-            df.unpersist()
+    spark = src.sparkSession
+    folder = folder or new_run_folder(base)
+    write_warehouse(src, folder, parallelism)
+    assert_warehouse(read_tables(spark, folder, TABLE_NAMES), min(parallelism, 3), first_fact=0)
+    done = spark.createDataFrame([(folder,)], "folder string").withColumn("loaded_at", F.current_timestamp())
+    write_table(done, f"{base}/_loads", mode="append")
+    return folder
+
+
+def latest_load(spark: SparkSession, base: str) -> str:
+    """Folder of the last load of ``base`` that passed every check."""
+    return spark.read.parquet(f"{base}/_loads").agg(F.max_by("folder", "loaded_at")).first()[0]
 
 
-def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return read_tables(spark, folder, TABLE_NAMES)
+def read_warehouse(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return read_tables(spark, latest_load(spark, base), TABLE_NAMES)
 
 
 def store_reports(warehouse: Mapping[str, DataFrame], folder: str, parallelism: int = 8) -> None:

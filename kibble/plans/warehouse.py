@@ -78,7 +78,7 @@ def pet_id(name: str, pet_type: str, breed: str) -> Column:
     return natural_key_id_if("pet", name, pet_type, breed)
 
 
-def _store_city_id() -> Column:
+def store_city_id() -> Column:
     return city_id("store_city", "store_state", "store_country")
 
 
@@ -279,7 +279,7 @@ def dim_store(src: DataFrame) -> DataFrame:
     state and country (NULLs last) is kept, and its state and country ids
     come from that row.
     """
-    rows = src.where(F.col("store_name").isNotNull()).withColumn("_city_id", _store_city_id())
+    rows = src.where(F.col("store_name").isNotNull()).withColumn("_city_id", store_city_id())
     order = _rank_first(src, newest_file_first=False) + ascending_nulls_last(STORE_SURVIVOR_ORDER)
     first = first_row_per_key(rows, ("store_name", "store_location", "_city_id"), order)
     return first.select(
@@ -332,7 +332,7 @@ def fact_sales(src: DataFrame, id_offset: Column | int = 0) -> DataFrame:
     ``id_offset``, which lets a later batch append ids above existing ones.
     """
     src = with_row_ids(src)
-    rows = src.where(qualifies_for_fact()).withColumn("_city_id", _store_city_id())
+    rows = src.where(qualifies_for_fact()).withColumn("_city_id", store_city_id())
     return rows.select(
         (F.col(ROW_ID) + id_offset).cast("bigint").alias("id"),
         parse_us_date("sale_date").alias("sale_date"),
@@ -361,11 +361,6 @@ def number_by_content(facts: DataFrame, buckets: int = 4096) -> DataFrame:
     return numbered.withColumn("id", F.col("_end") - F.col("count") + F.col("_nth") - 1).select(*facts.columns)
 
 
-def with_repeatable_facts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables for storing: the same input gives the same fact ids on every run."""
-    return {**tables, "fact_sales": number_by_content(tables["fact_sales"])}
-
-
 BUILDERS = {
     "country": dim_country,
     "state": dim_state,

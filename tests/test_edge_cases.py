@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
 
-from kibble.operators.checks import WarehouseCheckError, assert_warehouse, orphan_keys
+from kibble.operators.checks import WarehouseCheckError, assert_warehouse, numbered_from, orphan_keys
 from kibble.plans import marts
 from kibble.plans.increment import merge_batch
+from kibble.plans.publish import load_warehouse, read_warehouse
 from kibble.plans.warehouse import ROW_ID, build_warehouse, with_row_ids
 from kibble.sources.staging import stage_typed
 from tests.helpers import raw_frame, row
@@ -189,15 +191,20 @@ def test_empty_input(spark):
         assert report(w).count() == expected, name
 
 
-def test_failed_checks_write_nothing(spark, scratch):
-    from kibble.plans.publish import store_warehouse
-
-    target = f"{scratch}/warehouse"
+def test_failed_load_leaves_the_earlier_tables(spark, scratch):
+    base = f"{scratch}/warehouse"
+    with pytest.raises(WarehouseCheckError):
+        load_warehouse(stage_typed(raw_frame(spark, [row(product_name=None)])), base)
+    assert not os.path.exists(f"{base}/_loads")
+    load_warehouse(stage_typed(raw_frame(spark, [row()])), base)
     with pytest.raises(WarehouseCheckError):
-        store_warehouse(warehouse(spark, [row(product_name=None)]), target)
-    import os
+        load_warehouse(stage_typed(raw_frame(spark, [row(), row(product_name=None, sale_product_id="9")])), base)
+    assert read_warehouse(spark, base)["fact_sales"].count() == 1
+
 
-    assert not os.path.exists(target)
+@pytest.mark.parametrize("ids, right", [([5, 6, 7], True), ([7, 5, 6], True), ([5, 5, 7], False), ([5, 7], False), ([4, 5, 6], False), ([5, None], False), ([], True)])
+def test_numbered_ids(spark, ids, right):
+    assert numbered_from(spark.createDataFrame([(i,) for i in ids], "id bigint"), 5) == right
 
 
 def test_approximate_distinct_is_exact_for_small_counts(spark):
