@@ -26,11 +26,13 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_reports_after_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``sales_increment`` into the stored warehouse of ``sales_wide``,
-    replace the reports, and return how much of each changed."""
+    replace the reports, and return how much of each changed.
+
+    Reports come from the totals that each batch stored of its own facts."""
     batches = (typed_sales(spark, data_dir, t) for t in ("sales_wide", "sales_increment"))
     store = load_batches(spark, data_dir, "refresh", batches)
     reports, earlier = f"{store.folder}/marts", f"{store.folder}/marts_before"
-    store_reports(store.tables(upto=0), reports)
+    store_reports(store.report_tables(upto=0), reports)
     write_tables(read_tables(spark, reports, list(REPORTS)), earlier)
-    store_reports(store.tables(), reports)
+    store_reports(store.report_tables(), reports)
     return report_changes(spark, earlier, reports)

@@ -147,14 +147,54 @@ def _month(c: str = "sale_date") -> Column:
     return F.month(c).cast("int").alias("sales_month")
 
 
+#: What reports sum up facts by, and the function and argument of each measure.
+#: All measures can be merged, so totals of batches give those of all facts.
+TOTALS: dict[str, tuple[tuple[str, ...], dict[str, tuple[str, str]]]] = {
+    "product_totals": (
+        ("product_id",),
+        {
+            "total_quantity_sold": ("sum", "quantity"),
+            "revenue": ("sum", "total_price"),
+            "unit_price_sum": ("sum", "unit_price"),
+            "unit_price_count": ("count", "unit_price"),
+        },
+    ),
+    "customer_totals": (
+        ("customer_id",),
+        {
+            "orders": ("count", "1"),
+            "spent": ("sum", "total_price"),
+            "priced": ("count", "total_price"),
+            "first_sale": ("min", "sale_date"),
+            "last_sale": ("max", "sale_date"),
+        },
+    ),
+    "store_totals": (("store_id",), {"revenue": ("sum", "total_price"), "priced": ("count", "total_price")}),
+    "month_totals": (("sales_year", "sales_month"), {"revenue_sum": ("sum", "total_price"), "priced": ("count", "total_price")}),
+}
+
+
+def fact_totals(facts: DataFrame, name: str) -> DataFrame:
+    """The TOTALS called ``name`` of some facts."""
+    keys, measures = TOTALS[name]
+    return facts.select("*", _year(), _month()).groupBy(*keys).agg(*(F.expr(f"{f}({of})").alias(m) for m, (f, of) in measures.items()))
+
+
+def merged_totals(parts: DataFrame, name: str) -> DataFrame:
+    """The TOTALS called ``name`` of all facts, from those of several batches."""
+    keys, measures = TOTALS[name]
+    types = dict(parts.dtypes)
+    return parts.groupBy(*keys).agg(*(F.expr(f"{'sum' if f == 'count' else f}({m})").cast(types[m]).alias(m) for m, (f, _) in measures.items()))
+
+
+def totals(w: Warehouse, name: str) -> DataFrame:
+    """The TOTALS called ``name``: as the warehouse keeps them, or else from its facts."""
+    return w[name] if name in w else fact_totals(w["fact_sales"], name)
+
+
 def sales_by_product(w: Warehouse) -> DataFrame:
     """Per product id of the fact: units, revenue, and unit-price sum and count."""
-    return w["fact_sales"].groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-        F.sum("total_price").alias("revenue"),
-        F.sum("unit_price").alias("unit_price_sum"),
-        F.count("unit_price").alias("unit_price_count"),
-    )
+    return totals(w, "product_totals")
 
 
 def product_table(w: Warehouse) -> DataFrame:
@@ -177,13 +217,7 @@ def product_table(w: Warehouse) -> DataFrame:
 
 def sales_by_customer(w: Warehouse) -> DataFrame:
     """Per customer id: sales, spending, and first and last sale dates, with names and country."""
-    agg = w["fact_sales"].groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("total_price").alias("spent"),
-        F.count("total_price").alias("priced"),
-        F.min("sale_date").alias("first_sale"),
-        F.max("sale_date").alias("last_sale"),
-    )
+    agg = totals(w, "customer_totals")
     return agg.join(customer_attributes(w), "customer_id", "left").withColumn(
         "customer_full_name", full_name("customer_first_name", "customer_last_name")
     )
@@ -191,10 +225,7 @@ def sales_by_customer(w: Warehouse) -> DataFrame:
 
 def sales_by_store(w: Warehouse) -> DataFrame:
     """Per store id: revenue and sale count, with store names and places."""
-    agg = w["fact_sales"].groupBy("store_id").agg(
-        F.sum("total_price").alias("revenue"),
-        F.count("total_price").alias("priced"),
-    )
+    agg = totals(w, "store_totals")
     return agg.join(store_attributes(w), "store_id", "left")
 
 
@@ -213,9 +244,7 @@ def sales_by_supplier(w: Warehouse) -> DataFrame:
 
 def sales_by_month(w: Warehouse) -> DataFrame:
     """Per (year, month) of the sale date: revenue and sale count."""
-    return w["fact_sales"].groupBy(_year(), _month()).agg(
-        F.sum("total_price").alias("revenue_sum"), F.count("total_price").alias("priced")
-    )
+    return totals(w, "month_totals")
 
 
 # ---- the 18 reports --------------------------------------------------------------
