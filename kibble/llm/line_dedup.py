@@ -87,7 +87,8 @@ def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     flags = spread_join(at_likely, shared, ["line"]).groupBy("doc", "text_hash").agg(F.collect_set("at").alias("goes"))
 
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), text_hash(F.col(text)).alias("hash"))
-    joined = rows.join(flags, F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("text_hash")), "left")
+    # Documents that lose lines grow with the corpus, so they are never broadcast.
+    joined = rows.join(flags.hint("merge"), F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("text_hash")), "left")
     split = joined.select("row", "goes", F.when(F.col("goes").isNotNull(), F.split(F.col("row")[text], "\n")).alias("lines"))
     stays = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("goes"))
     cut = split.select("row", F.when(F.col("goes").isNotNull(), F.transform(stays, lambda i: F.get("lines", i))).alias("left"))
