@@ -21,6 +21,7 @@ from kibble.llm.packing import pack_documents
 from kibble.llm.personal_data import KINDS, find_personal_data, span_list
 from kibble.llm.ranked_search import search
 from kibble.llm.source_divergence import source_divergence
+from kibble.llm.tables import use_small_batches
 from kibble.llm.token_store import read_tokens, with_starts, write_tokens
 from kibble.llm.tokens import read_definition
 from kibble.llm.vector_search import top_products
@@ -108,22 +109,31 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that don't look toxic to a model of the labelled ones."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity_model(spark, data_dir))
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents without the lines that many sources share."""
     return remove_shared_lines(docs).withColumn("n_chars", F.length("text"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that hold no benchmark item."""
+    use_small_batches(spark)
     return drop_leaks(docs, read_input(spark, data_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents' tokens in training sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer())
 
 

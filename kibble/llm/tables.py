@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.sources.storage import new_run_folder, shared_root
 
 #: Parts that the rows of one key are spread over in ``spread_join``.
 PARTS = 16
+#: Bytes of the batches of rows that tasks hand to Python.
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -41,3 +43,14 @@ def spread_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
 def text_hash(text: Column) -> Column:
     """With its id, tells a document's row from others; rows alike in both are the same document."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in batches of BATCH_BYTES, unless they are smaller already.
+
+    Spark's own limits allow 10,000 texts or 64 MB, of which a task needs
+    several copies.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = int(spark.conf.get(limit).rstrip("b"))
+    spark.conf.set(limit, min(now, BATCH_BYTES) if now > 0 else BATCH_BYTES)
