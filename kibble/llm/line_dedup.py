@@ -46,7 +46,8 @@ def copied_texts(docs: DataFrame, likely: DataFrame, at_likely: DataFrame, doc_i
     """
     places = at_likely.groupBy("doc", "text_hash", "at").agg(F.first("chars").alias("chars"), F.first("size").alias("size"))
     mostly = places.groupBy("doc", "text_hash").agg(F.sum("size").alias("size"), F.first("chars").alias("chars")).where("2 * size > chars").select("text_hash").distinct()
-    texts = stored(docs.join(mostly, text_hash(F.col(text)) == F.col("text_hash"), "left_semi").select(doc_id, text, site), "mostly_shared")
+    # These texts grow with the corpus too, so their hashes are never broadcast.
+    texts = stored(docs.join(mostly.hint("merge"), text_hash(F.col(text)) == F.col("text_hash"), "left_semi").select(doc_id, text, site), "mostly_shared")
     groups = stored(near_text_groups(texts, doc_id, text), "near_texts")
 
     own = document_lines(texts, doc_id, text, site).join(likely, "line", "left_anti").select("text_hash", "at", F.split("said", r"\s+").alias("words")).distinct()
