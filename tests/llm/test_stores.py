@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from kibble.llm.personal_data import KINDS, find_personal_data, span_list
@@ -84,6 +85,24 @@ def test_search_against_all_products(spark):
     assert top_products(few, few.where("vec_id = 0"), 20).count() == 4 and top_products(few.limit(0), few.limit(0), 20).count() == 0
 
 
+@pytest.mark.parametrize("size", [10**4, 10**8, 10**9, 10**18])
+def test_search_is_exact_for_large_values(spark, size, monkeypatch):
+    monkeypatch.setattr("kibble.llm.vector_search.QUERY_BLOCK", 7)
+    monkeypatch.setattr("kibble.llm.vector_search.SPLIT", 60)
+    rng = random.Random(size)
+    vectors = [[rng.randint(-size, size) for _ in range(5)] for _ in range(200)]
+    vectors[50:60] = [[v + rng.choice((0, 1)) for v in vectors[50]] for _ in range(10)]
+    df = spark.createDataFrame([*enumerate(vectors)], "vec_id long, vector array<long>")
+    got = {}
+    for r in top_products(df, df.where("vec_id % 10 = 0"), 9).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    for q in range(0, 200, 10):
+        score = lambda i: max(-(2**63), min(2**63 - 1, sum(a * b for a, b in zip(vectors[q], vectors[i]))))
+        order = sorted((i for i in range(200) if i != q), key=lambda i: (-score(i), i))[:9]
+        assert sorted(got.pop(q)) == [(n + 1, i, score(i)) for n, i in enumerate(order)]
+    assert not got
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
