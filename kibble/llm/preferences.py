@@ -75,8 +75,14 @@ def preference_examples(
 
 
 def with_whole_prompts(examples: DataFrame) -> DataFrame:
-    """The rows of ``preference_examples`` that have a completion, each with the prompts of all its conversation's parts in order."""
-    parts = F.array_sort(F.collect_list(F.struct("part", "prompt")))
-    prompts = examples.where("prompt <> ''").groupBy(F.struct("conv_id").alias("key")).agg(F.array_join(F.transform(parts, lambda p: p["prompt"]), "").alias("whole"))
-    rows = examples.where("chosen <> '' or rejected <> ''").withColumn("key", F.struct("conv_id"))
-    return rows.join(prompts, "key", "left").withColumn("prompt", F.coalesce("whole", F.lit(""))).select(examples.columns)
+    """The rows of ``preference_examples`` that have a completion, each with the prompts of all its conversation's parts in order.
+
+    A pair of equal conversations keeps its first row, with the whole prompt.
+    """
+    parts = F.array_sort(F.collect_list(F.when(F.col("prompt") != "", F.struct("part", "prompt"))))
+    completed = (F.col("chosen") != "") | (F.col("rejected") != "")
+    whole = F.array_join(F.transform(parts, lambda p: p["prompt"]), "")
+    wholes = examples.groupBy(F.struct("conv_id").alias("key")).agg(whole.alias("whole"), F.max(completed).alias("differs"), F.min("part").alias("first"))
+    rows = examples.withColumn("key", F.struct("conv_id")).join(wholes, "key")
+    rows = rows.where(completed | (~F.col("differs") & (F.col("part") == F.col("first"))))
+    return rows.withColumn("prompt", F.col("whole")).select(examples.columns)

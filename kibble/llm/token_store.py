@@ -7,23 +7,25 @@ share a dictionary that is trained on the ids of a bounded sample.
 A file starts with MAGIC and the dictionary's SHA-256; frames of
 little-endian ids (two bytes each if the vocabulary allows, else four)
 follow in ascending order of the documents' ids.  The index is a table with
-the file, offset and size of each frame.
+the file, offset and size of each frame.  It is stored in the same folder as
+the files, and so is the dictionary: ``open_tokens`` reads the folder in any
+later session.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kibble.llm.files import create, new_folder, read_ranges
-from kibble.llm.tables import stored, text_hash
+from kibble.llm.tables import text_hash
 from kibble.llm.tokens import word_encoder
 
 MAGIC = b"TOKENS01"
@@ -38,14 +40,27 @@ class TokenStore:
     index: DataFrame
     dictionary: bytes
     id_bytes: int
+    folder: str
+
+
+def open_tokens(spark: SparkSession, folder: str) -> TokenStore:
+    """The documents that ``write_tokens`` stored in ``folder``."""
+    header = spark.read.parquet(f"{folder}/dictionary").first()
+    return TokenStore(spark.read.parquet(f"{folder}/index"), bytes(header["dictionary"]), header["id_bytes"], folder)
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, id_bytes: int, documents: int, size: int) -> bytes:
-    """A dictionary of about ``size`` bytes from the ids of at most ``documents`` documents, drawn by a hash of the text."""
+    """A dictionary of about ``size`` bytes from the ids of at most ``documents`` documents.
+
+    They are drawn by a hash of id and text.  Tasks pass on only hashes below
+    a limit that about twice as many documents meet, however many there are.
+    """
     import zstandard
 
-    sample = docs.select("text").where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(text_hash(F.col("text"))).limit(documents)
-    texts = sample.toArrow().column(0).combine_chunks()
+    drawn = F.xxhash64("doc_id", "text")
+    part = min(1.0, 2 * documents / max(docs.count(), 1))
+    sample = docs.where(F.length("text").between(1, SAMPLE_CHARS) & (drawn <= int((2 * part - 1) * (2**63 - 1024))))
+    texts = sample.orderBy(drawn).limit(documents).select("text").toArrow().column(0).combine_chunks()
     parts = [np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes() for ids in word_encoder(tokenizer).encode(texts)]
     try:
         return zstandard.train_dictionary(size, parts).as_bytes()
@@ -96,7 +111,9 @@ def write_tokens(
     sorted_docs = docs.withColumn("text_hash", text_hash(F.col("text"))).repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     index = sorted_docs.mapInArrow(write, f"doc_id {kind}, shard long, file string, at long, size long, n_tokens long, before long")
-    return TokenStore(stored(index, "token_index"), dictionary, id_bytes)
+    index.write.parquet(f"{folder}/index")
+    docs.sparkSession.createDataFrame([(dictionary, id_bytes)], "dictionary binary, id_bytes int").coalesce(1).write.parquet(f"{folder}/dictionary")
+    return open_tokens(docs.sparkSession, folder)
 
 
 def read_tokens(store: TokenStore, index: DataFrame | None = None) -> DataFrame:
@@ -136,4 +153,4 @@ def with_starts(store: TokenStore) -> TokenStore:
     before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     first = totals.select("shard", F.coalesce(before, F.lit(0)).alias("first"))
     index = store.index.join(first, "shard").withColumn("before", F.col("first") + F.col("before")).drop("first")
-    return TokenStore(index, store.dictionary, store.id_bytes)
+    return replace(store, index=index)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kibble.llm.personal_data import KINDS, find_personal_data, span_list
 from kibble.llm.preferences import preference_examples, with_whole_prompts
 from kibble.llm.queries import tokenizer
-from kibble.llm.token_store import read_tokens, with_starts, write_tokens
+from kibble.llm.token_store import open_tokens, read_tokens, train_dictionary, with_starts, write_tokens
 from kibble.llm.tokens import word_encoder
 from kibble.llm.vector_search import top_products
 from kibble.llm.warc import read_archive, write_archive
@@ -33,6 +33,13 @@ def test_tokens_come_back_in_order(spark):
     assert not got
     one = read_tokens(store, store.index.where("doc_id = 10001")).collect()
     assert [r.ids for r in one] == [b"\2\0\0\0"]
+    again = open_tokens(spark.newSession(), store.folder)
+    assert sorted(r.ids for r in read_tokens(again).collect()) == sorted(r.ids for r in read_tokens(store).collect())
+
+
+def test_dictionary_sample_is_bounded(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('satz ', id % 50, ' und wort ', id) as text")
+    assert 0 < len(train_dictionary(docs, tokenizer(), 2, 300, 4096)) <= 4096
 
 
 def test_tokens_of_no_documents(spark):
@@ -174,6 +181,8 @@ def test_long_conversations_continue_in_parts(spark):
     rows = preference_examples(df, df.where("turn < 299")).orderBy("part").collect()
     assert [r.part for r in rows] == [0, 1, 2] and "".join(r.prompt + r.chosen for r in rows).count("<|end|>") == 300
     assert rows[2].chosen == "<|assistant|>\nt299<|end|>\n" and rows[2].rejected == ""
+    same = with_whole_prompts(preference_examples(df, df)).collect()
+    assert [(r.part, r.prompt.count("<|end|>"), r.chosen, r.rejected) for r in same] == [(0, 300, "", "")]
     assert preference_examples(df.limit(0), df.limit(0)).count() == 0
 
 
