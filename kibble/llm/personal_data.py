@@ -4,9 +4,10 @@ E-mail addresses, IP addresses, card and phone numbers are found by their
 form.  They are also seeds: the word before a seed is a lexical pattern,
 and a pattern that introduces identifiers nearly always it occurs is
 trusted, so that what else it introduces is taken for personal data too,
-such as a phone number without its prefix after "phone:".  Patterns and
-the values they introduce form a graph, on which trust spreads for a fixed
-number of turns.  All steps are DataFrame operations.
+such as a phone number without its prefix after "phone:".  What is found so
+makes further patterns trusted, those that introduce the same values
+elsewhere.  Patterns and values form a graph, on which trust spreads for a
+fixed number of turns.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -114,34 +115,40 @@ def mentions(texts: DataFrame) -> DataFrame:
     ).where("value <> ''")
 
 
-def trusted_patterns(mentioned: DataFrame, texts: DataFrame, min_trust: float, min_seeds: int, turns: int) -> DataFrame:
-    """(pattern, kind) of the words that introduce identifiers in at least ``min_trust`` of their occurrences.
+def trusted_patterns(mentioned: DataFrame, texts: DataFrame, min_trust: float, min_values: int, turns: int) -> DataFrame:
+    """(pattern, as_kind) of the words that introduce identifiers in at least ``min_trust`` of their occurrences.
 
-    An occurrence counts as far as its value is trusted: 1 for seeds, and
-    for others the trust of the best pattern that introduces them, updated
-    in each turn.
+    An occurrence counts as far as its value is trusted: 1 for values found
+    by form, and for others the trust of the best trusted pattern that
+    introduces them anywhere.  So what one turn reveals lets the next turn
+    trust patterns that never stand before a value found by form.  A pattern
+    must introduce ``min_values`` different trusted values, and takes the
+    kind of most of them.
     """
-    edges = mentioned.where("pattern is not null").groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
+    edges = mentioned.where("pattern is not null").groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("kind").alias("seed"))
     edges = stored(edges, "pattern_values")
-    seeds = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("values"))
-    seeds = seeds.groupBy("pattern").agg(F.max_by("kind", F.struct("values", -F.col("kind"))).alias("kind"), F.sum("values").alias("values")).where(F.col("values") >= min_seeds)
     words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).select(F.xxhash64("word").alias("word")).groupBy("word").count()
-    patterns = stored(seeds.withColumn("word", F.xxhash64("pattern")).join(words, "word").select("pattern", "kind", F.col("count").alias("all")), "patterns")
-    edges = stored(spread_join(edges.withColumnRenamed("kind", "seed"), patterns, ["pattern"]), "pattern_graph")
-    trust = None
+    totals = edges.groupBy("pattern").agg(F.sum("n").alias("before"), F.count("*").alias("values")).where(F.col("values") >= min_values)
+    totals = totals.withColumn("word", F.xxhash64("pattern")).join(words, "word").withColumnRenamed("count", "all")
+    # even with all its values trusted, no other pattern could be
+    able = stored(totals.where(F.col("before") >= min_trust * F.col("all")).select("pattern", "all"), "patterns")
+    edges = stored(spread_join(edges, able, ["pattern"]), "pattern_graph")
+    seeds = edges.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("trust"))
+    sure, trusted = seeds, None
     for _ in range(turns):
-        if trust is None:
-            weighed = edges.withColumn("sure", F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0))
-        else:
-            known = spread_join(edges.select("pattern", "value"), trust.select("pattern", "trust"), ["pattern"]).groupBy("value").agg(F.max("trust").alias("best"))
-            weighed = spread_join(edges, known, ["value"]).withColumn("sure", F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.col("best")))
-        trust = weighed.groupBy("pattern", "kind").agg((F.sum(F.col("n") * F.col("sure")) / F.max("all")).alias("trust"))
-        trust = stored(trust, "pattern_trust")
-    return trust.where(F.col("trust") >= min_trust).select("pattern", F.col("kind").alias("as_kind"))
+        best = sure.groupBy("value").agg(F.max(F.struct("trust", (-F.col("kind")).alias("kind"))).alias("best"))
+        known = spread_join(edges, best, ["value"]).select("pattern", "all", "n", F.col("best.trust").alias("trust"), (-F.col("best.kind")).alias("kind"))
+        kinds = known.groupBy("pattern", "kind").agg(F.count("*").alias("values"), F.sum(F.col("n") * F.col("trust")).alias("sure"), F.max("all").alias("all"))
+        patterns = kinds.groupBy("pattern").agg(
+            F.max_by("kind", F.struct("values", -F.col("kind"))).alias("kind"), F.sum("values").alias("values"), (F.sum("sure") / F.max("all")).alias("trust")
+        )
+        trusted = stored(patterns.where((F.col("values") >= min_values) & (F.col("trust") >= min_trust)).select("pattern", "kind", "trust"), "trusted_patterns")
+        sure = seeds.union(spread_join(edges.where("seed is null").select("pattern", "value"), trusted, ["pattern"]).select("value", "kind", "trust"))
+    return trusted.select("pattern", F.col("kind").alias("as_kind"))
 
 
 def find_personal_data(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_trust: float = 0.6, min_seeds: int = 5, turns: int = 3
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_trust: float = 0.6, min_values: int = 5, turns: int = 3
 ) -> DataFrame:
     """(doc_id, formed, spans) of each document.
 
@@ -152,7 +159,7 @@ def find_personal_data(
     """
     texts = docs.select(F.col(doc_id).alias("doc"), text_hash(F.col(text)).alias("text_hash"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     mentioned = stored(mentions(texts), "mentions")
-    patterns = trusted_patterns(mentioned, texts, min_trust, min_seeds, turns)
+    patterns = trusted_patterns(mentioned, texts, min_trust, min_values, turns)
     more = spread_join(mentioned.where("kind is null and pattern is not null"), patterns, ["pattern"]).withColumn("kind", F.col("as_kind")).withColumn("formed", F.lit(False))
     every = mentioned.where("kind is not null").withColumn("formed", F.lit(True)).select("doc", "text_hash", "start", "kind", "stop", "formed")
     every = every.union(more.select("doc", "text_hash", "start", "kind", "stop", "formed"))

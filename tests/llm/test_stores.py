@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kibble.llm.personal_data import KINDS, find_personal_data, span_list
+from kibble.llm.personal_data import KINDS, find_personal_data, mentions, span_list, trusted_patterns
 from kibble.llm.preferences import preference_examples, with_whole_prompts
 from kibble.llm.queries import tokenizer
 from kibble.llm.token_store import open_tokens, read_tokens, train_dictionary, with_starts, write_tokens
@@ -148,6 +148,49 @@ def test_words_that_introduce_numbers_reveal_others(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def plain_patterns(edges, total, min_trust=0.6, min_values=5, turns=3):
+    """Trusted patterns from (pattern, value, seed kind or None) of each occurrence, in plain Python."""
+    seeds = {value: kind for _, value, kind in edges if kind is not None}
+    sure, trusted = {value: (1.0, kind) for value, kind in seeds.items()}, {}
+    for _ in range(turns):
+        trusted = {}
+        for pattern in {p for p, *_ in edges}:
+            values = [v for p, v, _ in edges if p == pattern and v in sure]
+            trust = sum(sure[v][0] for v in values) / total[pattern]
+            if len(set(values)) >= min_values and trust >= min_trust:
+                kinds = [sure[v][1] for v in set(values)]
+                trusted[pattern] = trust, max(set(kinds), key=lambda k: (kinds.count(k), -k))
+        sure = {value: (1.0, kind) for value, kind in seeds.items()}
+        for p, v, _ in edges:
+            if p in trusted and v not in seeds:
+                sure[v] = max(sure.get(v, (0, 0)), trusted[p])
+    return {p: kind for p, (_, kind) in trusted.items()}
+
+
+def test_patterns_equal_plain_scoring(spark):
+    rng = random.Random(5)
+    words = [f"w{i}:" for i in range(12)]
+    numbers = [f"+4930{i:07d}" for i in range(20)] + [f"0305{i:05d}" for i in range(60)]
+    edges = []
+    for i, word in enumerate(words):
+        some = rng.sample(numbers[i * 4 : i * 4 + 16], 14)
+        edges += [(word, v, 3 if v[0] == "+" else None) for v in rng.choices(some, k=30)]
+    others = {word: rng.choice((0, 2, 25)) for word in words}
+    lines = [f"{word} {value} x" for word, value, _ in edges] + [f"{word} nichts" for word, n in others.items() for _ in range(n)]
+    docs = spark.createDataFrame([*enumerate(lines)], "doc long, text string").withColumn("text_hash", F.lit(0))
+    got = {r.pattern: r.as_kind for r in trusted_patterns(mentions(docs), docs, 0.4, 5, 3).collect()}
+    assert got == plain_patterns(edges, {word: 30 + others[word] for word in words}, 0.4)
+    assert 3 < len(got) < 12 and any(all(k is None for p, _, k in edges if p == word) for word in got)
+
+
+def test_revealed_numbers_reveal_further_words(spark):
+    """All numbers are made up for the test."""
+    rows = [(i, f"phone: +49 30 55{i:06d} end") for i in range(60)] + [(100 + i, f"phone: 030555{i:04d} end") for i in range(20)]
+    rows += [(200 + i, f"rufnr: 030555{i:04d} end") for i in range(20)] + [(300, "rufnr: 0405551234 end"), (301, "nummer 0405551234 end")]
+    got = {r.doc_id: r.s for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", span_list(F.col("spans")).alias("s")).collect()}
+    assert got[100] == got[200] == got[300] == "phone:7:17" and got[301] == ""
+
+
 def test_words_reveal_numbers_with_spaces(spark):
     """All numbers are made up for the test."""
     rows = [(i, f"text {i} phone: +1 826 55{i:05d} end") for i in range(30)] + [(50 + i, f"card: {n} end") for i, n in enumerate(["4111 1111 1111 1111", "4012 8888 8888 1881", "5555 5555 5555 4444", "5105 1051 0510 5100", "4222 2222 2222 2220"])]
