@@ -65,3 +65,7 @@ def load_csv_folder(spark: SparkSession, path: str) -> DataFrame:
 def latest_csv_load(spark: SparkSession, path: str) -> str:
     """Folder of the tables that the last complete load of ``path`` stored."""
     return latest_load(spark, job_folder(spark, "csv_folder", path))
+
+
+def late_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.late_revenue_by_month(read_input(spark, data_dir, "landing_files"))

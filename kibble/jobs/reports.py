@@ -148,3 +148,7 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.products_bought_together(lazy_warehouse(spark, data_dir))
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.product_abc_classes(lazy_warehouse(spark, data_dir))

@@ -727,3 +727,36 @@ def products_bought_together(w: Warehouse, n: int = 5) -> DataFrame:
     return both.withColumn("position", place).where(F.col("position") <= n).select(
         "product_id", "companion_id", "position", "shared_customers", "similarity"
     )
+
+
+def product_abc_classes(w: Warehouse, ranges: int = 256) -> DataFrame:
+    """Products ranked by revenue, in classes by the share of revenue ranked before them.
+
+    Below 80 % a product is in class A, below 95 % in B, else in C.  Products
+    are ranked within ranges of about equally many, and each range starts
+    from what those above it add up to, so that no task ranks them all.
+    """
+    products = w["fact_sales"].groupBy("product_id").agg(money_sum("total_price").alias("revenue"))
+    steps = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    bounds = products.agg(F.percentile_approx("revenue", steps, 10 * ranges)).scalar()
+    ranged = products.withColumn("bounds", bounds).withColumn("range", F.size(F.filter("bounds", lambda b: b >= F.col("revenue")))).drop("bounds")
+    exact = "decimal(38,2)"
+    sums = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").cast(exact).alias("sum"))
+    above = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(
+        "range",
+        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("ranked"),
+        F.coalesce(F.sum("sum").over(above), F.lit(0)).cast(exact).alias("before"),
+        F.sum("sum").over(Window.partitionBy()).cast(exact).alias("all"),
+    )
+    order = Window.partitionBy("range").orderBy(F.col("revenue").desc(), "product_id")
+    upto = F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = ranged.select("*", F.row_number().over(order).alias("nth"), (upto - F.col("revenue")).alias("own")).join(starts, "range")
+    hundred = (F.col("before") + F.col("own")) * 100
+    below = lambda share: hundred < F.col("all") * share
+    return rows.select(
+        "product_id",
+        "revenue",
+        (F.col("ranked") + F.col("nth")).alias("revenue_rank"),
+        F.when(below(80), "A").when(below(95), "B").otherwise("C").alias("abc_class"),
+    )

@@ -251,3 +251,14 @@ rated AS (
 SELECT product_id, companion_id, (row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, companion_id))::INT AS position,
        shared_customers, similarity
 FROM rated QUALIFY position <= 5"""
+
+PRODUCT_ABC_CLASSES = f"""WITH {WAREHOUSE_CTES},
+products AS (SELECT product_id, sum(total_price)::DECIMAL(18,2) AS revenue FROM fact_sales GROUP BY product_id),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id) AS revenue_rank,
+         sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) - revenue AS before,
+         sum(revenue) OVER () AS total
+  FROM products)
+SELECT product_id, revenue, revenue_rank,
+       CASE WHEN before * 100 < total * 80 THEN 'A' WHEN before * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked"""

@@ -7,7 +7,7 @@ the ids exactly (``kibble.functions.keys`` documents the encoding).
 
 from __future__ import annotations
 
-from kibble.schema import CUSTOMER_COLUMNS, RAW_COLUMNS, SELLER_COLUMNS, typed_type
+from kibble.schema import CUSTOMER_COLUMNS, RAW_COLUMNS, SELLER_COLUMNS, UPSERTED, WAREHOUSE, typed_type
 
 _INT = r"^\s*[+-]?[0-9]+\s*$"
 _DEC = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
@@ -216,3 +216,35 @@ RELOAD_SAME_BATCH = f"""WITH {WAREHOUSE_CTES}
               "product_size", "pet_category", "supplier", "product", "pet_breed", "pet", "customer", "seller", "store",
               "fact_sales")
 )
+
+
+def _details(table: str, typed: str) -> str:
+    """Rows of a table as (id, column_name, value), references as the texts they stand for."""
+    dims = table_selects(typed)
+    columns, joins = ["r.id"], ""
+    for column in (c.split()[0] for c in WAREHOUSE[table].ddl.split(", ")):
+        if column == "pet_id":
+            columns += ["p.name AS pet_name", "b.type_name AS pet_type", "b.breed_name AS pet_breed"]
+            joins += f" LEFT JOIN ({dims['pet']}) p ON r.pet_id = p.id LEFT JOIN ({dims['pet_breed']}) b ON p.pet_breed_id = b.id"
+        elif column == "supplier_id":
+            columns += [f"s.{c} AS supplier_{c}" for c in ("name", "email", "phone")]
+            joins += f" LEFT JOIN ({dims['supplier']}) s ON r.supplier_id = s.id"
+        elif column.endswith("_id"):
+            name = column.removesuffix("_id")
+            columns.append(f"{name}.name AS {name}")
+            dim = name if name in dims else f"product_{name}"
+            joins += f" LEFT JOIN ({dims[dim]}) {name} ON r.{column} = {name}.id"
+        elif column != "id":
+            columns.append(f"r.{column}::VARCHAR AS {column}")
+    names = ", ".join(c.split()[-1] for c in columns[1:])
+    return f"""SELECT id, column_name, value FROM (SELECT {", ".join(columns)} FROM ({dims[table]}) r{joins})
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN ({names}))"""
+
+
+MERGE_CHANGE_LOG = f"""WITH {_two_batches()}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS table_name, id, column_name, o.value AS old_value, b.value AS new_value
+FROM ({_details(n, 'wt')}) o JOIN ({_details(n, 'bt')}) b USING (id, column_name)
+WHERE o.value IS DISTINCT FROM b.value"""
+    for n in UPSERTED
+)

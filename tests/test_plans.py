@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from kibble.plans.marts import product_abc_classes
 from kibble.jobs import audit, load, reports
 
 
@@ -38,3 +39,10 @@ def test_fact_is_aggregated_before_joining_products(spark, small):
     df = reports.product_revenue_by_category(spark, small)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Aggregate") >= 2
+
+
+def test_products_fall_into_classes_by_revenue_before_them(spark):
+    sales = [(4, 5), (1, 60), (2, 15), (1, 10), (3, 10)]
+    facts = spark.createDataFrame(sales, "product_id bigint, total int").selectExpr("product_id", "CAST(total AS decimal(14,2)) AS total_price")
+    got = product_abc_classes({"fact_sales": facts}).orderBy("revenue_rank").collect()
+    assert [(r.product_id, r.revenue_rank, r.abc_class) for r in got] == [(1, 1, "A"), (2, 2, "A"), (3, 3, "B"), (4, 4, "C")]
