@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kibble.jobs.inputs import lazy_warehouse
 from kibble.plans import marts
+from kibble.plans.anonymous import anonymous_sales, assert_anonymous
+from kibble.plans.forecast import product_demand
+from kibble.plans.publish import latest_load, switch_readers
+from kibble.sources.storage import job_folder, new_run_folder, write_sorted
 
 
 def sales_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +156,22 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.product_abc_classes(lazy_warehouse(spark, data_dir))
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_demand(lazy_warehouse(spark, data_dir))
+
+
+def anonymous_sales_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of all sales for outside analysts, apart from the warehouse; return it.
+
+    Readers get the copy only once it has been checked as it is stored.  It
+    is sorted by customer key, so the order of its rows tells nothing either.
+    """
+    base = job_folder(spark, "anonymous_sales", data_dir, "sales_wide")
+    folder = new_run_folder(base)
+    copy = anonymous_sales(lazy_warehouse(spark, data_dir))
+    write_sorted(copy, folder, ("customer_key", "sales_year", "sales_month", "product_id"))
+    assert_anonymous(spark.read.parquet(folder))
+    switch_readers(spark, base, folder)
+    return spark.read.parquet(latest_load(spark, base))

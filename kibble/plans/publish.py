@@ -33,9 +33,14 @@ def load_warehouse(src: DataFrame, base: str, folder: str | None = None, paralle
     folder = folder or new_run_folder(base)
     write_warehouse(src, folder, parallelism)
     assert_warehouse(read_tables(spark, folder, TABLE_NAMES), min(parallelism, 3), first_fact=0)
+    switch_readers(spark, base, folder)
+    return folder
+
+
+def switch_readers(spark: SparkSession, base: str, folder: str) -> None:
+    """Make ``folder`` what readers of ``base`` get from now on."""
     done = spark.createDataFrame([(folder,)], "folder string").withColumn("loaded_at", F.current_timestamp())
     write_table(done, f"{base}/_loads", mode="append")
-    return folder
 
 
 def latest_load(spark: SparkSession, base: str) -> str:
