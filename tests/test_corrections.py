@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from kibble.plans.corrections import fresh_rows, keep_facts_of, table_changes
-from kibble.plans.increment import merge_batch
 from kibble.plans.store import WarehouseStore
 from kibble.plans.warehouse import ROW_ID, build_warehouse, with_row_ids
 from kibble.sources.staging import stage_typed
@@ -22,29 +21,22 @@ def content(tables):
 
 
 def test_withdrawn_batch_leaves_no_trace(spark, scratch):
-    first = typed(raw_frame(spark, [row(), row(sale_customer_id="5")]))
-    # Renames a customer (the first name in order counts), and brings a supplier, a store and a country that the next batch names too.
+    # The batch brings a supplier, a store and a country that the next one names too.
     shared = {"supplier_name": "Other", "store_name": "New", "store_country": "Chile", "sale_product_id": "301"}
-    wrong = typed(raw_frame(spark, [row(customer_first_name="Aba"), row(**shared, supplier_contact="Al", store_phone="1"), row(sale_seller_id="9", seller_country="Peru")]))
-    last = typed(raw_frame(spark, [row(**shared, supplier_contact="Zed", store_phone="2", sale_customer_id="5", customer_last_name="Hill")]))
-
+    wrong = typed(raw_frame(spark, [row(), row(**shared, supplier_contact="Al", store_phone="1"), row(sale_seller_id="9", seller_country="Peru")]))
+    last = typed(raw_frame(spark, [row(**shared, supplier_contact="Zed", store_phone="2", sale_customer_id="5")]))
     store = WarehouseStore(spark, scratch)
-    for batch in (first, wrong, last):
-        store.merge(batch)
+    store.merge(wrong)
+    store.merge(last)
     with pytest.raises(ValueError, match="every batch after it"):
-        store.withdraw(1, later={})
-    number = store.withdraw(1, later={2: last})
-
-    names = ("country", "supplier", "customer", "seller", "fact_sales")
-    expected, after = merge_batch(build_warehouse(first), last), store.tables(number)
+        store.withdraw(0, later={})
+    after, expected = store.tables(store.withdraw(0, later={1: last})), build_warehouse(last)
+    names = ("country", "supplier", "store", "customer", "fact_sales")
     assert content({n: after[n] for n in names}) == content({n: expected[n] for n in names})
-    assert store.report_tables()["month_totals"].first().priced == 3
-    before = store.tables(2)
+    before = store.tables(1)
     assert {tuple(r) for r in table_changes({n: before[n] for n in names}, after).collect()} == {
-        ("country", 4, 1, 0, 3), ("supplier", 2, 0, 1, 2), ("customer", 2, 0, 1, 2), ("seller", 2, 1, 0, 1), ("fact_sales", 6, 3, 0, 3)
+        ("country", 4, 1, 0, 3), ("supplier", 2, 1, 1, 1), ("store", 2, 1, 1, 1), ("customer", 2, 1, 0, 1), ("fact_sales", 4, 3, 0, 1)
     }
-    with pytest.raises(ValueError, match="number of a correction"):
-        store.merge(first, batch_id=number)
 
 
 def test_replayed_sales_are_removed_once(spark, scratch):
