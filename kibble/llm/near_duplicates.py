@@ -106,7 +106,8 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_DISTANCE) -> DataFra
         raise ValueError(f"max_bits must be from 0 to {MAX_DISTANCE}")
     residents, visitors = at_anchors(fingerprints, 0, "a"), at_anchors(fingerprints, max_bits, "b")
     near = (residents["anchor"] == visitors["anchor"]) & (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return residents.join(visitors, near).select("a", "b")
+    # A fingerprint visits some 60 anchors, far more than Spark expects when it looks for a table to broadcast.
+    return residents.join(visitors.hint("merge"), near).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3, max_bits: int = MAX_DISTANCE) -> DataFrame:

@@ -12,7 +12,7 @@ from kibble.llm.components import components
 from kibble.llm.decontamination import drop_leaks, find_leaks
 from kibble.llm.fingerprints import text_fingerprint
 from kibble.llm.line_dedup import remove_shared_lines
-from kibble.llm.near_duplicates import anchors, drop_near_duplicates, near_duplicate_groups
+from kibble.llm.near_duplicates import anchors, drop_near_duplicates, near_duplicate_groups, near_links
 from kibble.llm.packing import Packer, Piece, pack_documents
 from kibble.llm.queries import tokenizer
 from kibble.llm.text_groups import fingerprints, near_text_groups
@@ -193,6 +193,14 @@ def brute_groups(prints):
     return [find(i) for i in range(len(prints))]
 
 
+def test_visited_anchors_are_not_broadcast(spark):
+    """A fingerprint visits many anchors, so even a small table of them can fill the driver's memory."""
+    few = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fingerprint long")
+    links = near_links(few)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, links.distinct().collect())) == [(1, 3), (1, 1 << 40)]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(5)
     rows = []
