@@ -31,13 +31,14 @@ def spread_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
 
     A third of all ``rows`` may hold the same key.  Their other columns
     spread them over PARTS tasks, each of which gets a copy of the key's
-    only fact.
+    only fact.  Spark doesn't count the copies when it looks for a table to
+    broadcast, so the join is always a shuffled one.
     """
     part = "_part"
     rest = [c for c in rows.columns if c not in keys] or keys
     dealt = rows.withColumn(part, F.pmod(F.xxhash64(*rest), F.lit(PARTS)).cast("int"))
     copies = facts.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    return dealt.join(copies, [*keys, part], how).drop(part)
+    return dealt.join(copies.hint("merge"), [*keys, part], how).drop(part)
 
 
 def text_hash(text: Column) -> Column:

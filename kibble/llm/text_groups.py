@@ -44,11 +44,11 @@ def near_text_groups(docs: DataFrame, doc_id: str, text: str, width: int = 3) ->
     """(text_hash, root) of each text that has near-duplicates which aren't equal to it."""
     prints = stored(fingerprints(docs, doc_id, text, width), "text_fingerprints")
     one_bit = F.array(F.lit(0).cast("long"), *(F.lit((1 << b) - (1 << 64) * (b == 63)) for b in range(64)))
-    # Each fingerprint becomes 65 rows, so they are spread before.
+    # Each fingerprint becomes 65 rows, so they are spread before and never broadcast.
     spread = prints.select("fingerprint").distinct().repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     near = spread.select("fingerprint", F.explode(one_bit).alias("bit")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("bit")).alias("at"))
     meet = stored(near.groupBy("at").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b").select("at", "a"), "meeting_points")
-    roots = components(near.join(meet, "at").where("a < fingerprint").select("a", F.col("fingerprint").alias("b")))
+    roots = components(near.hint("merge").join(meet, "at").where("a < fingerprint").select("a", F.col("fingerprint").alias("b")))
     several = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint", F.col("fingerprint").alias("root"))
     linked = roots.withColumnRenamed("node", "fingerprint")
     groups = linked.union(several.join(linked, "fingerprint", "left_anti"))

@@ -15,6 +15,7 @@ from kibble.llm.line_dedup import remove_shared_lines
 from kibble.llm.near_duplicates import anchors, drop_near_duplicates, near_duplicate_groups, near_links
 from kibble.llm.packing import Packer, Piece, pack_documents
 from kibble.llm.queries import tokenizer
+from kibble.llm.tables import spread_join
 from kibble.llm.text_groups import fingerprints, near_text_groups
 from kibble.llm.tokens import word_encoder
 
@@ -233,6 +234,13 @@ def test_documents_that_share_an_id_are_told_apart(spark):
     assert drop_near_duplicates(docs).count() == 2
 
 
+def test_copies_of_facts_are_not_broadcast(spark):
+    rows, facts = spark.range(20).selectExpr("id % 3 AS key", "id"), spark.range(2).selectExpr("id AS key", "id + 5 AS fact")
+    joined = spread_join(rows, facts, ["key"])
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.id, r.fact) for r in joined.collect()) == [(i, i % 3 + 5) for i in range(20) if i % 3 < 2]
+
+
 @pytest.mark.parametrize("shape", ["chain", "star", "random"])
 def test_components(spark, shape):
     rng = random.Random(7)
