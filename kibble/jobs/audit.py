@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kibble.jobs.inputs import lazy_warehouse
 from kibble.operators import checks
 from kibble.plans import audit
-from kibble.sources.storage import job_folder, read_input, write_table
+from kibble.sources.storage import job_folder, new_run_folder, read_input, write_table
 
 
 def warehouse_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.duplicate_raw_rows(read_input(spark, data_dir, "sales_wide"))
+    """Rows that occur more than once; the hashes that find them are stored first, so that few whole rows are shuffled."""
+    raw = read_input(spark, data_dir, "sales_wide")
+    path = new_run_folder(job_folder(spark, "duplicates", data_dir)) + "/hashes"
+    write_table(audit.repeated_hashes(raw), path)
+    return audit.duplicate_raw_rows(raw, spark.read.schema("_hash bigint").parquet(path))
 
 
 def conflicting_entity_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,12 +78,21 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
+def repeated_hashes(raw: DataFrame) -> DataFrame:
+    """Hashes (``_hash``) that several rows share; all copies of a row do, and rarely others."""
+    return raw.select(F.xxhash64(*RAW_COLUMNS).alias("_hash")).groupBy("_hash").count().where("count > 1").select("_hash")
+
+
+def duplicate_raw_rows(raw: DataFrame, hashes: DataFrame | None = None) -> DataFrame:
     """Groups of rows identical in all 50 columns (NULL equal to NULL), with their size.
 
     A large group of copies collapses in the partial aggregation before the
-    shuffle, so it costs no more than a unique row.
+    shuffle, so it costs no more than a unique row.  With the ``hashes`` that
+    ``repeated_hashes`` gives, rows of other hashes are left out before it.
+    Store them first, so that Spark knows their size when it plans the join.
     """
+    if hashes is not None:
+        raw = raw.withColumn("_hash", F.xxhash64(*RAW_COLUMNS)).join(hashes, "_hash", "left_semi")
     return (
         raw.groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))

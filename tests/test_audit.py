@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from kibble.jobs import audit, load
 from kibble.schema import RAW_COLUMNS
+from tests.helpers import raw_frame, row
 
 
 def test_rejected_and_facts_cover_every_row(spark, small):
@@ -24,6 +25,15 @@ def test_duplicates_match_python_counter(spark, small):
     assert got == expected
 
 
+def test_only_rows_that_may_be_copies_are_grouped_whole(spark, scratch):
+    # The second and third row have the same texts in other columns, and so the same hash.
+    records = [row(), row(store_state=None, store_phone="x"), row(store_state="x", store_phone=None), row(id="2", store_state=None), row(id="2", store_state=None), row(id="3")]
+    raw_frame(spark, records).write.parquet(f"{scratch}/sales_wide.parquet")
+    found = audit.duplicate_raw_rows(spark, scratch)
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.id, r.store_state, r.copies) for r in found.collect()] == [("2", None, 2)]
+
+
 def test_profile_matches_python(spark, small):
     raw = spark.read.parquet(f"{small}/sales_wide.parquet").select(*RAW_COLUMNS).collect()
     got = {r.column_name: r for r in audit.raw_column_profile(spark, small).collect()}
