@@ -14,7 +14,7 @@ from kibble.plans import marts
 from kibble.plans.anonymous import anonymous_sales, assert_anonymous
 from kibble.plans.forecast import product_demand
 from kibble.plans.publish import latest_load, switch_readers
-from kibble.sources.storage import job_folder, new_run_folder, write_sorted
+from kibble.sources.storage import job_folder, new_run_folder, read_input, write_sorted
 
 
 def sales_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,9 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.products_bought_together(lazy_warehouse(spark, data_dir))
+    """Each task pairs the products of about 100,000 sales, so its memory doesn't grow with the table."""
+    tasks = 1 + read_input(spark, data_dir, "sales_wide").count() // 100_000
+    return marts.products_bought_together(lazy_warehouse(spark, data_dir), tasks=tasks)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
