@@ -1,13 +1,9 @@
 """How the sources of a corpus differ in the words they use.
 
-Texts repeat the same chunks between white space over and over.  So chunks
-are counted first, each distinct chunk is split into words once, and its
-words then take over its counts.
-
-A word is kept if three documents of its language hold it.  Every chunk
-knows in how many documents it is, and the first and last of them.  These
-are all of its documents if there are fewer than three, so the documents of
-a word's chunks can be told apart without listing those of common chunks.
+Words are counted where the texts are read, a slice of them at a time, so
+that only counts are shuffled.  A word is kept if three documents of its
+language hold it.  Each document has one source, so the documents that hold
+a word in each source add up to those of the language.
 """
 
 from __future__ import annotations
@@ -22,24 +18,32 @@ from pyspark.sql import functions as F
 
 from kibble.llm.tables import stored
 
-#: ASCII letters and all beyond ASCII.
-WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: What each byte of a text turns into: ASCII letters into lower case, other ASCII into a space; words are made up of the rest.
+WORD_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 #: Documents that must hold a word.
 MIN_DOCS = 3
 #: Shares are counted in parts of this.
 UNIT = 1_000_000_000
-#: Bytes of text whose chunks are counted at once.
+#: Bytes of text whose words are counted at once.
 SLICE = 4 << 20
 #: Shares (sources times words) that a task compares at once.
 BLOCK = 1 << 20
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, chunk, times, docs, first, last) of ``docs`` (lang, source, doc, text).
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, with empty ones where a text starts or ends between words."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    first, last = int(offsets[0]), int(offsets[-1])
+    words = data.slice(first, last - first).to_pybytes().translate(WORD_BYTES) if last > first else b""
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets - first), pa.py_buffer(words)]))
 
-    ``times`` counts a chunk's occurrences, ``docs`` the documents that hold
-    it; ``first`` and ``last`` are the least and greatest of them.
+
+def source_words(docs: DataFrame) -> DataFrame:
+    """(lang, source, word, times, docs) of ``docs`` (lang, source, text), none of them null.
+
+    ``times`` counts a word's occurrences, ``docs`` the documents that hold it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,32 +56,18 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
                 at = to
 
     def count_slice(b: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        chunks = pc.ascii_split_whitespace(b.column("text"))
-        row = np.repeat(np.arange(len(b)), chunks.value_lengths().to_numpy())
-        chunk = chunks.flatten().dictionary_encode()
-        keys, times = np.unique(chunk.indices.to_numpy().astype(np.int64) * len(b) + row, return_counts=True)
+        words = split_words(b.column("text"))
+        row = np.repeat(np.arange(len(b)), words.value_lengths().to_numpy())
+        word = words.flatten().dictionary_encode()
+        keys, times = np.unique(word.indices.to_numpy().astype(np.int64) * len(b) + row, return_counts=True)
         code, row = np.divmod(keys, len(b))
-        columns = [b.column("lang").take(pa.array(row)), b.column("source").take(pa.array(row)), chunk.dictionary.take(pa.array(code)), b.column("doc").take(pa.array(row)), pa.array(times)]
-        table = pa.table(columns, names=["lang", "source", "chunk", "doc", "times"]).group_by(["lang", "source", "chunk"])
-        counts = table.aggregate([("times", "sum"), ("times", "count"), ("doc", "min"), ("doc", "max")])
-        yield from counts.select(["lang", "source", "chunk", "times_sum", "times_count", "doc_min", "doc_max"]).combine_chunks().to_batches()
-
-    schema = "lang string, source string, chunk string, times_sum long, times_count long, doc_min long, doc_max long"
-    parts = docs.select("lang", "source", "doc", "text").mapInArrow(count, schema)
-    return parts.groupBy("lang", "source", "chunk").agg(F.sum("times_sum").alias("times"), F.sum("times_count").alias("docs"), F.min("doc_min").alias("first"), F.max("doc_max").alias("last"))
-
+        columns = [b.column("lang").take(pa.array(row)), b.column("source").take(pa.array(row)), word.dictionary.cast(pa.string()).take(pa.array(code)), pa.array(times)]
+        table = pa.table(columns, names=["lang", "source", "word", "times"]).filter(pc.field("word") != "")
+        counts = table.group_by(["lang", "source", "word"]).aggregate([("times", "sum"), ("times", "count")])
+        yield from counts.select(["lang", "source", "word", "times_sum", "times_count"]).combine_chunks().to_batches()
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, word, times) of the words that MIN_DOCS documents of their language hold."""
-    chunks = stored(chunk_counts(docs), "chunk_counts")
-    words = F.regexp_extract_all(F.translate("chunk", CAPITALS, CAPITALS.lower()), F.lit(WORD), F.lit(0))
-    split = chunks.select("chunk").distinct().select("chunk", F.explode(words).alias("word"))
-    counts = stored(chunks.join(split, "chunk").drop("chunk"), "word_chunks")
-    # A chunk with documents enough stands for as many made-up ones.
-    holding = F.when(F.col("docs") < MIN_DOCS, F.array("first", "last")).otherwise(F.array(*(F.lit(-1 - i).cast("long") for i in range(MIN_DOCS))))
-    kept = counts.select("lang", "word", F.explode(holding).alias("doc")).distinct().groupBy("lang", "word").count().where(F.col("count") >= MIN_DOCS)
-    by_source = counts.groupBy("lang", "source", "word").agg(F.sum("times").alias("times"))
-    return by_source.join(kept.select("lang", "word"), ["lang", "word"])
+    parts = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, word string, times long, docs long")
+    return parts.groupBy("lang", "source", "word").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs"))
 
 
 def share(times: Column | str) -> Column:
@@ -124,9 +114,11 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     pairs.
     """
     columns = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"), (text, "text")))
-    docs = docs.select(*columns, F.monotonically_increasing_id().alias("doc"))
-    words = stored(word_counts(docs), "source_words")
-    whole = stored(words.groupBy("lang", "word").agg(F.sum("times").alias("times")), "language_words")
+    docs = docs.select(*columns)
+    counts = stored(source_words(docs), "source_words")
+    whole = counts.groupBy("lang", "word").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs"))
+    whole = stored(whole.where(F.col("docs") >= MIN_DOCS).drop("docs"), "language_words")
+    words = stored(counts.drop("docs").join(whole.select("lang", "word"), ["lang", "word"]), "kept_words")
     langs = whole.groupBy("lang").agg(F.count("*").alias("n_words"), F.sum("times").alias("all_times"))
     totals = words.groupBy("lang", "source").agg(F.sum("times").alias("all_times"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs.select("lang", "n_words"), "lang", "left")

@@ -10,7 +10,7 @@ import pytest
 from kibble.llm.license_scan import scan_licenses
 from kibble.llm.license_texts import PHRASES, TEXTS
 from kibble.llm.ranked_search import search
-from kibble.llm.source_divergence import source_divergence
+from kibble.llm.source_divergence import source_divergence, source_words
 
 #: Columns whose names the operators might use themselves.
 COLUMNS = "doc_id long, text string, lang string, source string, word int, n_words string, rank int, doc int, id int"
@@ -124,3 +124,10 @@ def test_source_divergence(spark, monkeypatch, block):
     got = source_divergence(table(spark, rows).repartition(4), top_words=20)
     assert sorted(map(tuple, got.collect())) == sorted(differences(rows))
     assert source_divergence(table(spark, rows).limit(0)).count() == 0
+
+
+def test_words_of_sources_are_counted_without_what_parts_them(spark, monkeypatch):
+    monkeypatch.setattr("kibble.llm.source_divergence.SLICE", 20)
+    rows = [("en", "a", "Ba, (ba)\tBA7ba"), ("en", "a", "é\u00a0É ba-"), ("en", "b", "..."), ("en", "b", ""), ("en", "b", "[ba]")]
+    got = source_words(spark.createDataFrame(rows, "lang string, source string, text string").coalesce(1))
+    assert sorted(map(tuple, got.collect())) == [("en", "a", "ba", 5, 2), ("en", "a", "é\u00a0É", 1, 1), ("en", "b", "ba", 1, 1)]
