@@ -16,11 +16,15 @@ def fresh_rows(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The raw rows of ``batch`` that equal no row of ``earlier`` in all columns.
 
     Text is compared exactly and NULL equals NULL.  Rows are compared by a
-    256-bit digest, so that the join moves no wide rows of ``earlier``.
+    256-bit digest, so that the join moves no wide rows of ``earlier``.  Spark
+    takes digests for as small as the files' columns and would broadcast
+    millions of them, so the join is always a shuffled one.
     """
-    text = [F.coalesce(F.concat(F.lit("s"), F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("n")) for c in RAW_COLUMNS]
-    digest = F.sha2(F.concat(*text), 256)
-    return batch.withColumn("_digest", digest).join(earlier.select(digest.alias("_digest")), "_digest", "left_anti").drop("_digest")
+    values = F.array(*RAW_COLUMNS)
+    # The lengths tell where each text ends; joining leaves NULLs out.
+    lengths = F.transform(values, lambda text: F.coalesce(F.octet_length(text).cast("string"), F.lit("n")))
+    digest = F.unhex(F.sha2(F.concat_ws(",", lengths, values), 256))
+    return batch.withColumn("_digest", digest).join(earlier.select(digest.alias("_digest")).hint("merge"), "_digest", "left_anti").drop("_digest")
 
 
 def keep_facts_of(facts: DataFrame, src: DataFrame) -> DataFrame:

@@ -59,3 +59,15 @@ def test_replayed_sales_are_removed_once(spark, scratch):
     store.merge(typed(wide))
     ids = [r.id for r in store.tables()["fact_sales"].collect()]
     assert len(ids) == len(set(ids)) == 9
+
+
+def test_digests_of_earlier_sales_are_not_broadcast(spark, small):
+    wide, batch = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("sales_wide", "sales_increment"))
+    plan = fresh_rows(batch, wide)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_text_that_moves_between_columns_makes_a_row_fresh(spark):
+    earlier = raw_frame(spark, [row(customer_first_name="a,b", customer_last_name=None), row(customer_first_name="a", customer_last_name="b,")])
+    batch = raw_frame(spark, [row(customer_first_name=None, customer_last_name="a,b"), row(customer_first_name="a,", customer_last_name="b"), row(customer_first_name="a,b", customer_last_name=None)])
+    assert sorted(r.customer_last_name for r in fresh_rows(batch, earlier).collect()) == ["a,b", "b"]
